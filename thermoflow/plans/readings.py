@@ -268,3 +268,241 @@ def sink_topic_csv_table(
     if bootstrap_servers:
         topics.publish(messages.select("value"), bootstrap_servers, topic)
     return messages
+
+
+# Reference SQL -------------------------------------------------------------------------
+# DuckDB statements over the same tables (registered as views under their names) that
+# state what each job returns; the tests compare the jobs with them.
+
+_EVENT = "SELECT *, to_timestamp(epoch_s) AS ts FROM sensor_readings WHERE epoch_s IS NOT NULL"
+
+TUMBLE_EVENT_TIME_SQL = """
+SELECT id, to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end, count(*) AS cnt
+FROM (SELECT id, floor(epoch_s / 10)::BIGINT * 10 AS s FROM sensor_readings WHERE epoch_s IS NOT NULL)
+GROUP BY id, s
+"""
+
+TUMBLE_PROC_TIME_SQL = """
+SELECT id, w AS window_start, w + INTERVAL 10 MINUTE AS window_end, count(*) AS cnt, sum(temperature) AS sum_temp
+FROM (SELECT *, arrival_ts - to_microseconds(epoch_us(arrival_ts) % 600000000) AS w FROM sensor_readings)
+GROUP BY id, w
+"""
+
+SLIDE_EVENT_TIME_SQL = """
+WITH b AS (SELECT id, temperature, floor(epoch_s / 300)::BIGINT * 300 AS s FROM sensor_readings
+           WHERE epoch_s IS NOT NULL),
+     w AS (SELECT id, temperature, s FROM b UNION ALL SELECT id, temperature, s - 300 FROM b)
+SELECT id, to_timestamp(s) AS window_start, to_timestamp(s + 600) AS window_end,
+       count(*) AS cnt, sum(temperature) AS sum_temp
+FROM w GROUP BY id, s
+"""
+
+SLIDE_PROC_TIME_SQL = """
+WITH b AS (SELECT id, temperature, arrival_ts - to_microseconds(epoch_us(arrival_ts) % 300000000) AS s
+           FROM sensor_readings),
+     w AS (SELECT id, temperature, s FROM b UNION ALL SELECT id, temperature, s - INTERVAL 5 MINUTE FROM b)
+SELECT id, s AS window_start, s + INTERVAL 10 MINUTE AS window_end, count(*) AS cnt, sum(temperature) AS sum_temp
+FROM w GROUP BY id, s
+"""
+
+WINDOW_MAX_REDUCE_SQL = """
+SELECT id, to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end, count(*) AS cnt,
+       max(temperature) AS max_temp,
+       arg_max(epoch_s, seq) + CASE WHEN count(*) > 1 THEN 1 ELSE 0 END AS out_epoch
+FROM (SELECT *, floor(epoch_s / 10)::BIGINT * 10 AS s FROM sensor_readings WHERE epoch_s IS NOT NULL)
+GROUP BY id, s
+"""
+
+WINDOW_AVG_SQL = """
+SELECT id, to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end,
+       count(temperature) AS n, avg(temperature) AS avg_temp
+FROM (SELECT *, floor(epoch_s / 10)::BIGINT * 10 AS s FROM sensor_readings WHERE epoch_s IS NOT NULL)
+GROUP BY id, s
+"""
+
+DAILY_SENSOR_SUMMARY_SQL = """
+SELECT id, to_timestamp(d) AS day_start, count(*) AS cnt, max(temperature) AS max_temp, avg(temperature) AS avg_temp
+FROM (SELECT *, floor(epoch_s / 86400)::BIGINT * 86400 AS d FROM sensor_readings WHERE epoch_s IS NOT NULL)
+GROUP BY id, d
+"""
+
+WINDOW_PROPERTIES_CHAIN_SQL = """
+WITH w AS (SELECT id, floor(epoch_s / 10)::BIGINT * 10 AS s, count(*) AS readings, max(temperature) AS m
+           FROM sensor_readings WHERE epoch_s IS NOT NULL GROUP BY 1, 2),
+     h AS (SELECT *, floor(((s + 10) * 1000000 - 1) / 3600000000)::BIGINT * 3600 AS hs FROM w)
+SELECT id, to_timestamp(hs) AS hour_start, to_timestamp(hs + 3600) AS hour_end, count(*) AS windows,
+       sum(readings) AS readings, max(m) AS max_temp
+FROM h GROUP BY id, hs
+"""
+
+
+def _sessions_sql(time_us: str, source: str, extra: str = ", sum(temperature) AS sum_temp") -> str:
+    return f"""
+WITH t AS (SELECT *, {time_us} AS tu FROM {source}),
+     f AS (SELECT *, CASE WHEN lag(tu) OVER (PARTITION BY id ORDER BY tu) IS NULL
+                            OR tu - lag(tu) OVER (PARTITION BY id ORDER BY tu) > 600000000 THEN 1 ELSE 0 END AS nw
+           FROM t),
+     g AS (SELECT *, sum(nw) OVER (PARTITION BY id ORDER BY tu ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT id, make_timestamp(min(tu))::TIMESTAMPTZ AS session_start,
+       make_timestamp(max(tu) + 600000000)::TIMESTAMPTZ AS session_end, count(*) AS cnt{extra}
+FROM g GROUP BY id, sid
+"""
+
+
+SESSION_EVENT_TIME_SQL = _sessions_sql("epoch_s * 1000000", "sensor_readings WHERE epoch_s IS NOT NULL")
+SESSION_PROC_TIME_SQL = _sessions_sql("epoch_us(arrival_ts)", "sensor_readings")
+
+TUMBLE_COUNT_SQL = """
+WITH n AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM sensor_readings)
+SELECT id, (rn - 1) // 10 + 1 AS block_no, min(seq) AS first_seq, max(seq) AS last_seq, sum(temperature) AS sum_temp
+FROM n GROUP BY id, (rn - 1) // 10 + 1 HAVING count(*) = 10
+"""
+
+SLIDE_COUNT_SQL = """
+SELECT id, rn AS row_no, cnt, sum_temp FROM (
+  SELECT id, row_number() OVER w AS rn, count(*) OVER f AS cnt, sum(temperature) OVER f AS sum_temp
+  FROM sensor_readings
+  WINDOW w AS (PARTITION BY id ORDER BY seq), f AS (PARTITION BY id ORDER BY seq ROWS 9 PRECEDING))
+WHERE rn % 5 = 0
+"""
+
+
+def _over_sql(source: str, order: str, frame: str, cols: str, time_col: str) -> str:
+    return f"""
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY {order}) AS rn, seq{time_col},
+       count(*) OVER f AS cnt, {cols}
+FROM ({source}) WINDOW f AS (PARTITION BY id ORDER BY {frame})
+"""
+
+
+_SUM_MIN = "sum(temperature) OVER f AS sum_temp, min(temperature) OVER f AS min_temp"
+OVER_MOVING_AVG_SQL = _over_sql(_EVENT, "ts, seq", "ts, seq ROWS 2 PRECEDING", "avg(temperature) OVER f AS avg_temp", ", ts")
+OVER_UNBOUNDED_RANGE_EVENT_SQL = _over_sql(_EVENT, "ts, seq", "epoch_s RANGE UNBOUNDED PRECEDING", _SUM_MIN, ", ts")
+OVER_UNBOUNDED_RANGE_PROC_SQL = _over_sql(
+    "SELECT *, epoch_us(arrival_ts) AS au FROM sensor_readings", "arrival_ts, seq", "au RANGE UNBOUNDED PRECEDING",
+    _SUM_MIN, ", arrival_ts")
+OVER_UNBOUNDED_ROWS_EVENT_SQL = _over_sql(_EVENT, "ts, seq", "ts, seq ROWS UNBOUNDED PRECEDING", _SUM_MIN, ", ts")
+OVER_UNBOUNDED_ROWS_PROC_SQL = _over_sql("SELECT * FROM sensor_readings", "seq", "seq ROWS UNBOUNDED PRECEDING", _SUM_MIN, "")
+OVER_BOUNDED_RANGE_EVENT_SQL = _over_sql(_EVENT, "ts, seq", "epoch_s RANGE 60 PRECEDING", _SUM_MIN, ", ts")
+OVER_BOUNDED_RANGE_PROC_SQL = _over_sql(
+    "SELECT *, epoch_us(arrival_ts) AS au FROM sensor_readings", "seq", "au RANGE 60000000 PRECEDING",
+    _SUM_MIN, ", arrival_ts")
+OVER_BOUNDED_ROWS_EVENT_SQL = _over_sql(_EVENT, "ts, seq", "ts, seq ROWS 10 PRECEDING", _SUM_MIN, ", ts")
+OVER_BOUNDED_ROWS_PROC_SQL = _over_sql("SELECT * FROM sensor_readings", "seq", "seq ROWS 10 PRECEDING", _SUM_MIN, "")
+
+
+def _wm_sql(delay: int, where: str = "epoch_s IS NOT NULL") -> str:
+    return f"""
+SELECT *, max(epoch_s) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay} AS wm
+FROM (SELECT DISTINCT * FROM sensor_readings WHERE {where})
+"""
+
+
+def _kept_sql(delay: int) -> str:
+    return f"""
+WITH a AS (SELECT seq, max(epoch_s) AS e FROM sensor_readings WHERE epoch_s IS NOT NULL GROUP BY seq),
+     m AS (SELECT seq, max(e) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay} AS wm FROM a)
+SELECT r.* FROM sensor_readings r JOIN m USING (seq)
+WHERE r.epoch_s IS NOT NULL AND (m.wm IS NULL OR r.epoch_s >= m.wm)
+"""
+
+
+STREAM_OVER_MOVING_AVG_SQL = _over_sql(
+    f"SELECT *, to_timestamp(epoch_s) AS ts FROM ({_kept_sql(500)})", "ts, seq", "ts, seq ROWS 2 PRECEDING",
+    "avg(temperature) OVER f AS avg_temp", ", ts")
+
+STREAM_SESSION_COUNTS_SQL = _sessions_sql("epoch_s * 1000000", f"({_kept_sql(500)})", "")
+
+WATERMARK_BOUNDED_SQL = """
+WITH a AS (SELECT seq, any_value(epoch_s) AS epoch_s FROM sensor_readings GROUP BY seq)
+SELECT seq, epoch_s, max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm_before
+FROM a
+"""
+
+LATENESS_CLASSES_SQL = f"""
+WITH c AS (SELECT *, floor(epoch_s / 10)::BIGINT * 10 + 10 AS e FROM ({_wm_sql(3)}))
+SELECT seq, id, epoch_s, to_timestamp(e) AS window_end, wm,
+       CASE WHEN wm IS NULL OR wm < e THEN 'on_time' WHEN wm < e + 60 THEN 'late' ELSE 'too_late' END AS class
+FROM c
+"""
+
+LATE_SIDE_OUTPUT_SQL = f"""
+WITH c AS (SELECT *, floor(epoch_s / 10)::BIGINT * 10 + 10 AS e FROM ({_wm_sql(3)}))
+SELECT seq, id, epoch_s, temperature, arrival_ts, 'too_late' AS tag FROM c WHERE wm >= e + 60
+"""
+
+CHANGELOG_APPEND_SQL = f"""
+WITH c AS (SELECT r.*, floor(r.epoch_s / 10)::BIGINT * 10 AS s, w.wm
+           FROM sensor_readings r JOIN (SELECT seq, wm FROM ({_wm_sql(1)})) w USING (seq))
+SELECT id, to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end, count(*) AS cnt
+FROM c WHERE wm IS NULL OR s + 10 > wm GROUP BY id, s
+"""
+
+STREAM_LATE_WINDOW_AVG_SQL = f"""
+WITH c AS (SELECT r.*, floor(r.epoch_s / 10)::BIGINT * 10 AS s, w.wm
+           FROM sensor_readings r JOIN (SELECT seq, wm FROM ({_wm_sql(3)})) w USING (seq)),
+     k AS (SELECT *, CASE WHEN wm IS NULL OR wm < s + 10 THEN 0 WHEN wm < s + 70 THEN 1 ELSE 2 END AS cls FROM c),
+     f AS (SELECT id, s, count(temperature) AS n0, sum(temperature) AS s0, count(*) AS c0 FROM k WHERE cls = 0 GROUP BY id, s),
+     l AS (SELECT id, s, row_number() OVER w AS j, count(temperature) OVER w AS n1, sum(temperature) OVER w AS s1
+           FROM k WHERE cls = 1 WINDOW w AS (PARTITION BY id, s ORDER BY seq ROWS UNBOUNDED PRECEDING))
+SELECT id, to_timestamp(s) AS window_start, 1 AS firing, n0 AS n, s0 / nullif(n0, 0) AS avg_temp FROM f
+UNION ALL
+SELECT l.id, to_timestamp(l.s), (l.j + CASE WHEN f.c0 IS NULL THEN 0 ELSE 1 END)::INTEGER,
+       coalesce(f.n0, 0) + l.n1,
+       (CASE WHEN f.s0 IS NULL THEN l.s1 WHEN l.s1 IS NULL THEN f.s0 ELSE f.s0 + l.s1 END)
+         / nullif(coalesce(f.n0, 0) + l.n1, 0)
+FROM l LEFT JOIN f USING (id, s)
+"""
+
+JUMP_ALERT_SQL = """
+SELECT seq, id, prev_temp, temperature AS temp FROM (
+  SELECT *, lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS prev_temp
+  FROM sensor_readings WHERE temperature IS NOT NULL)
+WHERE prev_temp IS NOT NULL AND NOT isnan(abs(temperature - prev_temp)) AND abs(temperature - prev_temp) > 10
+"""
+
+KEYED_VALUE_STATE_SQL = "SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq) AS n, seq FROM sensor_readings"
+
+KEYED_LIST_STATE_SQL = """
+SELECT id, list(temperature ORDER BY seq)[-5:] AS last_temps, max(seq) AS last_seq FROM sensor_readings GROUP BY id
+"""
+
+KEYED_EVENT_TIMER_SQL = f"""
+WITH w AS (SELECT r.id, r.seq, r.epoch_s, m.wm FROM sensor_readings r
+           JOIN (SELECT seq, wm FROM ({_wm_sql(3)})) m USING (seq) WHERE r.epoch_s IS NOT NULL),
+     l AS (SELECT *, max(epoch_s) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+           FROM w),
+     s AS (SELECT *, sum(CASE WHEN latest + 60 <= wm THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) + 1 AS flush_no FROM l)
+SELECT id, flush_no, count(*) AS cnt, max(epoch_s) AS last_epoch FROM s GROUP BY id, flush_no
+"""
+
+CHANGELOG_RETRACT_SQL = """
+WITH n AS (SELECT id, seq, row_number() OVER (PARTITION BY id ORDER BY seq) AS k FROM sensor_readings)
+SELECT id, k AS cnt, true AS is_add, seq FROM n
+UNION ALL SELECT id, k - 1, false, seq FROM n WHERE k > 1
+"""
+
+COUNTS_SQL = "SELECT id, count(*) AS cnt FROM sensor_readings GROUP BY id"
+SEARCH_COUNTS_SQL = "SELECT id, count(*) AS count FROM sensor_readings GROUP BY id"
+
+WITH_EVENT_TIME_SQL = (
+    "SELECT seq, id, to_timestamp(epoch_s) AS ts, temperature AS temp FROM sensor_readings WHERE epoch_s IS NOT NULL"
+)
+WITH_PROCESSING_TIME_SQL = "SELECT seq, id, temperature AS temp, epoch_s AS ts, arrival_ts AS pt FROM sensor_readings"
+PROJECT_COLUMNS_SQL = "SELECT id FROM (SELECT id, temperature FROM sensor_readings)"
+FILTER_EQUALS_SQL = (
+    "SELECT seq, id, temperature AS temp FROM sensor_readings WHERE epoch_s IS NOT NULL AND id = 'tx000001'"
+)
+SQL_VIEW_CHAIN_SQL = "SELECT id, epoch_s FROM (SELECT id, epoch_s, temperature FROM sensor_readings)"
+SIDE_OUTPUT_SPLIT_SQL = """
+SELECT seq, id, temperature, CASE WHEN temperature IS NULL OR isnan(temperature) THEN 'invalid'
+                                  WHEN temperature > 30 THEN 'high' ELSE 'main' END AS tag
+FROM sensor_readings
+"""
+SORT_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY CASE WHEN temperature = 0 THEN 0.0 ELSE temperature END ASC NULLS LAST, seq) AS pos,
+       seq, id, temperature
+FROM sensor_readings
+"""
+SINK_CSV_TABLE_SQL = "SELECT id, temperature FROM sensor_readings"

@@ -21,10 +21,21 @@ def append_csv(df: DataFrame, folder: str) -> None:
     df.write.mode("append").options(**CSV_OPTIONS).csv(folder)
 
 
+# Reading back: only an unquoted empty field is null; ``""`` is the empty string. The
+# null marker is set to a control character no reading text consists of, which stops
+# the reader from also turning the quoted empty string into null.
+READ_OPTIONS = {
+    "header": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "escape": '"',
+}
+
+
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read a folder written by ``append_csv`` back with a fixed schema."""
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "quoteAll"}
-    return spark.read.schema(schema).options(**opts).option("emptyValue", "").csv(folder)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
 
 
 def write_table(df: DataFrame, folder: str, mode: str = "overwrite") -> None:

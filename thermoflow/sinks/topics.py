@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermoflow.functions.text import java_double_text
 
 CSV_MESSAGE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": '""'}
-CSV_READ_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
+CSV_READ_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
 READING_SCHEMA = "id string, epoch_s bigint, temperature double"
 
 
