@@ -59,7 +59,10 @@ def timer_flushes(
     )
     flush = F.col("__latest").isNotNull() & (F.col("__latest") + F.lit(timeout_s) <= F.col("wm"))
     s = s.withColumn("__flush", flush.cast("long"))
-    s = keyed_scan(s, ko, rn=None, chunked=True, running=[Running("__segment", "sum", F.col("__flush"))])
+    # Copies of one arrival are processed back to back; only the first can flush where a
+    # later one does not, so ordering copies by flag (descending) restores that sequence.
+    copies_first = KeyedOrder(ko.keys, [ko.order[0], F.desc("__flush")], ko.chunk, ko.hot_rows)
+    s = keyed_scan(s, copies_first, rn=None, chunked=True, running=[Running("__segment", "sum", F.col("__flush"))])
     return s.groupBy("id", (F.col("__segment") + 1).alias("flush_no")).agg(
         F.count(F.lit(1)).alias("cnt"), F.max("epoch_s").alias("last_epoch")
     )
