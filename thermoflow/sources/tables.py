@@ -25,9 +25,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files as a stream, with the schema taken from the files."""
+    """A Parquet file, or a folder of them, as a stream with the schema taken from the files."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
+    if path.endswith(".parquet"):
+        # A file source streams a folder; a one-name glob selects the single file in it.
+        path = os.path.join(os.path.dirname(path), "{" + os.path.basename(path) + "}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
