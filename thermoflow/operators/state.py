@@ -38,7 +38,8 @@ def last_temperatures(readings: DataFrame, n: int = 5, hot_rows: int = HOT_KEY_R
 
 
 def timer_flushes(
-    readings: DataFrame, delay_s: int = 3, timeout_s: int = 60, hot_rows: int = HOT_KEY_ROWS
+    readings: DataFrame, delay_s: int = 3, timeout_s: int = 60, hot_rows: int = HOT_KEY_ROWS,
+    ko: KeyedOrder | None = None, bucket: int | None = None,
 ) -> DataFrame:
     """Per sensor, counts flushed by an event-time timer ``timeout_s`` after the latest
     event time, when the global watermark passes it (and at the end of input).
@@ -51,8 +52,8 @@ def timer_flushes(
     values, so no per-key loop is needed.
     """
     timed = readings.where(F.col("epoch_s").isNotNull()).select("id", "seq", "epoch_s")
-    marked = with_watermark_by_seq(timed, delay_s)
-    ko = arrival_order(hot_rows)
+    marked = with_watermark_by_seq(timed, delay_s, **({"bucket": bucket} if bucket else {}))
+    ko = ko or arrival_order(hot_rows)
     s = keyed_scan(
         marked, ko, rn=None, keep_chunk=True,
         running=[Running("__latest", "max", F.col("epoch_s"), "before")],
