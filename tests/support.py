@@ -83,8 +83,21 @@ def compare_rows(spark_rows: list, spark_cols: list[str], oracle_rows: list, ora
     return None
 
 
+def collect_rows(df) -> list:
+    """Rows of a DataFrame with timestamps as epoch microseconds (any year)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampNTZType, TimestampType
+
+    cols = [
+        F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampType | TimestampNTZType)
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols).collect()
+
+
 def compare_with_sql(df, con: duckdb.DuckDBPyConnection, sql: str) -> str | None:
     """Compare a Spark DataFrame with a DuckDB query over the same tables."""
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    return compare_rows(df.collect(), df.columns, res.fetchall(), cols)
+    return compare_rows(collect_rows(df), df.columns, res.fetchall(), cols)
