@@ -14,6 +14,7 @@ from thermoflow.functions.text import java_double_text
 from thermoflow.operators import frames, lateness
 from thermoflow.operators.alerts import jump_alerts, rise_alerts
 from thermoflow.operators.keyed_order import KeyedOrder, micros_chunk
+from thermoflow.session import materialize
 from thermoflow.sinks import keyvalue, relational, topics
 from thermoflow.sources import lines
 from thermoflow.sources.tables import MESSAGES, STORED_TEMPS, read_table
@@ -26,8 +27,10 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MESSAGES)
 
 
-def _parsed(spark: SparkSession, folder: str, trimmed: bool = False) -> DataFrame:
-    return lines.parse_readings(_messages(spark, folder), trimmed=trimmed, keep=["timestamp"])
+def _parsed(spark: SparkSession, folder: str, trimmed: bool = False, passes: int = 1) -> DataFrame:
+    """Parsed readings with their broker time; written once when several passes read them."""
+    parsed = lines.parse_readings(_messages(spark, folder), trimmed=trimmed, keep=["timestamp"])
+    return materialize(parsed) if passes > 1 else parsed
 
 
 def arrival_order(hot_rows: int | None = None) -> KeyedOrder:
@@ -104,24 +107,24 @@ def topic_readings_to_search_docs(spark: SparkSession, folder: str) -> DataFrame
 
 def topic_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed readings more than 10 degrees from the sensor's previous arrival."""
-    return jump_alerts(_parsed(spark, folder), arrival_order(), 10.0, keep=lines.COORDINATES)
+    return jump_alerts(_parsed(spark, folder, passes=3), arrival_order(), 10.0, keep=lines.COORDINATES)
 
 
 def line_rise_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Rise alerts over trimmed-parsed lines on broker arrival time."""
-    return rise_alerts(_parsed(spark, folder, trimmed=True), arrival_order(), "timestamp", 10)
+    return rise_alerts(_parsed(spark, folder, trimmed=True, passes=4), arrival_order(), "timestamp", 10)
 
 
 def topic_window_max_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Every firing of 10-second window maxima under a 3 s watermark and 60 s lateness."""
-    marked = lateness.with_watermark_by_arrival(_parsed(spark, folder), 3, ARRIVAL, "timestamp")
+    marked = lateness.with_watermark_by_arrival(_parsed(spark, folder, passes=2), 3, ARRIVAL, "timestamp")
     f = lateness.window_firings(marked, ARRIVAL, 10, 60)
     return f.select("id", "window_start", "window_end", "firing", "out_epoch", "max_temp")
 
 
 def file_moving_avg_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per kept line, count and mean of the sensor's last three readings by event time."""
-    marked = lateness.with_watermark_by_arrival(_parsed(spark, folder), 500, ARRIVAL, "timestamp")
+    marked = lateness.with_watermark_by_arrival(_parsed(spark, folder, passes=4), 500, ARRIVAL, "timestamp")
     kept = marked.where(F.col("wm").isNull() | (F.col("epoch_s") >= F.col("wm"))).drop("wm")
     ko = KeyedOrder(["id"], ["epoch_s", *ARRIVAL], frames.time_chunk("epoch_s", frames.EVENT_CHUNK_SECONDS))
     f = frames.rows_frame(kept, ko, 2)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,3 +49,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or "HDFSBackedStateStoreProvider" in current:
         spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a costly input (such as parsed messages) feeds several passes of one plan:
+    each pass then reads typed rows instead of recomputing them, and the lineage is cut,
+    so a lost executor costs a re-read rather than a re-parse.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -27,14 +27,31 @@ COORDINATES = ["topic", "partition", "offset"]
 READING_COLUMNS = ["id", "epoch_s", "temperature"]
 
 
-def _reason(text: Column, enough_fields: Column, epoch: Column, temp: Column, raw: Column) -> Column:
-    return (
-        F.when(raw.isNull(), F.lit("null_value"))
+def _finish(staged: DataFrame, text: Column, enough: Column, id_col: Column, epoch: Column, temp: Column) -> DataFrame:
+    """Add ``id, epoch_s, temperature, reject_reason`` from already-projected parts.
+
+    The parts are computed in earlier projections, so every output column reads them
+    instead of repeating the parse inside its condition. A message parses exactly when
+    both numbers convert (a missing field or bad text leaves them null).
+    """
+    staged = staged.select("*", id_col.alias("__id"), epoch.alias("__epoch"), temp.alias("__temp"))
+    ok = F.col("__epoch").isNotNull() & F.col("__temp").isNotNull() & enough
+    reason = (
+        F.when(ok, F.lit(None).cast("string"))
+        .when(F.col("__raw_null"), F.lit("null_value"))
         .when(text.isNull(), F.lit("invalid_utf8"))
-        .when(~enough_fields, F.lit("too_few_fields"))
-        .when(epoch.isNull(), F.lit("bad_epoch"))
-        .when(temp.isNull(), F.lit("bad_temperature"))
+        .when(~enough, F.lit("too_few_fields"))
+        .when(F.col("__epoch").isNull(), F.lit("bad_epoch"))
+        .otherwise(F.lit("bad_temperature"))
+    )
+    out = staged.select(
+        "*",
+        reason.alias("reject_reason"),
+        F.when(ok, F.col("__id")).alias("id"),
+        F.when(ok, F.col("__epoch")).alias("epoch_s"),
+        F.when(ok, F.col("__temp")).alias("temperature"),
     )
+    return out.drop(*[c for c in out.columns if c.startswith("__")])
 
 
 def parse_messages(messages: DataFrame, value: str = "value", trimmed: bool = False) -> DataFrame:
@@ -46,21 +63,15 @@ def parse_messages(messages: DataFrame, value: str = "value", trimmed: bool = Fa
     """
     raw = F.col(value)
     text = decode_utf8(raw) if dict(messages.dtypes)[value] == "binary" else raw
-    fields = split_fields(text)
-    field = [F.get(fields, i) for i in range(3)]
+    staged = messages.select("*", raw.isNull().alias("__raw_null"), text.alias("__text"))
+    staged = staged.select("*", split_fields(F.col("__text")).alias("__fields"))
+    field = [F.get(F.col("__fields"), i) for i in range(3)]
     if trimmed:
-        field = [strip_controls(f) for f in field]
-    epoch = parse_long(field[1])
-    temp = parse_decimal(field[2] if trimmed else strip_controls(field[2]))
-    enough = F.coalesce(F.size(fields) >= 3, F.lit(False))
-    reason = _reason(text, enough, epoch, temp, raw)
-    ok = reason.isNull()
-    return messages.select(
-        "*",
-        F.when(ok, field[0]).alias("id"),
-        F.when(ok, epoch).alias("epoch_s"),
-        F.when(ok, temp).alias("temperature"),
-        reason.alias("reject_reason"),
+        field[0], field[1] = strip_controls(field[0]), strip_controls(field[1])
+    staged = staged.select("*", strip_controls(field[2]).alias("__temp_text"))
+    enough = F.coalesce(F.size("__fields") >= 3, F.lit(False))
+    return _finish(
+        staged, F.col("__text"), enough, field[0], parse_long(field[1]), parse_decimal(F.col("__temp_text"))
     )
 
 
@@ -78,14 +89,9 @@ def parse_readings(
     keep = keep or []
     parsed = parse_messages(messages, trimmed=trimmed)
     if strict:
-        parsed = parsed.withColumn(
-            "reject_reason",
-            F.when(
-                F.col("reject_reason").isNotNull(),
-                F.raise_error(F.concat(F.lit("unparsable reading message: "), F.col("reject_reason"))),
-            ),
-        )
-    return parsed.where(F.col("reject_reason").isNull()).select(*COORDINATES, *READING_COLUMNS, *keep)
+        failure = F.raise_error(F.concat(F.lit("unparsable reading message: "), F.col("reject_reason")))
+        parsed = parsed.where(F.when(F.col("reject_reason").isNotNull(), failure).isNull())
+    return parsed.where(F.col("epoch_s").isNotNull()).select(*COORDINATES, *READING_COLUMNS, *keep)
 
 
 def quarantined_messages(messages: DataFrame, trimmed: bool = False) -> DataFrame:
@@ -105,23 +111,16 @@ def csv_readings(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     raw = F.col(value)
     text = decode_utf8(raw) if dict(lines.dtypes)[value] == "binary" else raw
-    fields = csv_fields(text)
-    epoch = parse_long(F.get(fields, 1))
-    temp = parse_decimal(F.get(fields, 2))
-    reason = (
-        F.when(raw.isNull(), F.lit("null_value"))
-        .when(text.isNull(), F.lit("invalid_utf8"))
-        .when(fields.isNull(), F.lit("not_three_fields"))
-        .when(epoch.isNull(), F.lit("bad_epoch"))
-        .when(temp.isNull(), F.lit("bad_temperature"))
+    staged = lines.select("*", raw.isNull().alias("__raw_null"), text.alias("__text"))
+    staged = staged.select("*", csv_fields(F.col("__text")).alias("__fields"))
+    f = F.col("__fields")
+    staged = staged.select("*", F.get(f, 2).alias("__temp_text"))
+    parsed = _finish(
+        staged, F.col("__text"), f.isNotNull(), F.get(f, 0), parse_long(F.get(f, 1)), parse_decimal(F.col("__temp_text"))
     )
-    ok = reason.isNull()
-    return lines.select(
-        "*",
-        F.when(ok, F.get(fields, 0)).alias("id"),
-        F.when(ok, epoch).alias("epoch_s"),
-        F.when(ok, temp).alias("temperature"),
-        reason.alias("reject_reason"),
+    return parsed.withColumn(
+        "reject_reason",
+        F.when(F.col("reject_reason") == "too_few_fields", F.lit("not_three_fields")).otherwise(F.col("reject_reason")),
     )
 
 
