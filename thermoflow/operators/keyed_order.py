@@ -136,7 +136,7 @@ def keyed_scan(
         F.coalesce(F.sum("__cn").over(before), F.lit(0)).alias("__off"),
         *[_PREFIX_AGG[r.kind](f"__s{i}").over(before).alias(f"__p{i}") for i, r in enumerate(running)],
     )
-    j = d.join(summary, kc)
+    joined = d.join(summary, kc)
 
     w = Window.partitionBy(*kc).orderBy(*ko.order)
     added = [F.row_number().over(w).alias("__rl")]
@@ -150,11 +150,14 @@ def keyed_scan(
         else:
             wr = w.rowsBetween(Window.unboundedPreceding, 0)
         added.append(_CHUNK_AGG[r.kind](r.expr).over(wr).alias(f"__l{i}"))
-    j = j.select("*", *added)
+    j = joined.select("*", *added)
 
     if lag_cols and depth:
+        # Only hot keys have more than one chunk, so only their rows can be carried; the
+        # filter sits below this branch's shuffle, which therefore moves hot rows only.
+        hot_rows = joined.where(F.col("__hot")).select("*", F.row_number().over(w).alias("__rl"))
         tail = (
-            j.where(F.col("__rl") > F.col("__cn") - depth)
+            hot_rows.where(F.col("__rl") > F.col("__cn") - depth)
             .groupBy(*kc)
             .agg(F.array_sort(F.collect_list(F.struct("__rl", *lag_cols))).alias("__tail"))
         )
@@ -175,7 +178,7 @@ def keyed_scan(
         j = j.withColumn(r.out, combine(r.kind, F.col(f"__p{i}"), F.col(f"__l{i}")))
     if rn:
         j = j.withColumn(rn, F.col("__off") + F.col("__rl"))
-    keep = {r.out for r in running} | ({CHUNK} if keep_chunk else set()) | ({rn} if rn else set())
+    keep = {r.out for r in running} | ({CHUNK, "__hot"} if keep_chunk else set()) | ({rn} if rn else set())
     internal = [c for c in j.columns if c.startswith("__") and c not in keep and c not in df.columns]
     return j.drop(*internal)
 
