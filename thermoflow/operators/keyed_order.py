@@ -126,17 +126,19 @@ def keyed_scan(
     kc = ko.chunk_keys
     d = df if chunked else assign_chunks(df, ko)
 
-    summary_aggs = [F.count(F.lit(1)).alias("__cn")]
-    summary_aggs += [_CHUNK_AGG[r.kind](r.expr).alias(f"__s{i}") for i, r in enumerate(running)]
-    summary = d.groupBy(*kc).agg(*summary_aggs)
-    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        *kc,
-        "__cn",
-        F.coalesce(F.sum("__cn").over(before), F.lit(0)).alias("__off"),
-        *[_PREFIX_AGG[r.kind](f"__s{i}").over(before).alias(f"__p{i}") for i, r in enumerate(running)],
-    )
-    joined = d.join(summary, kc)
+    if rn or running:
+        summary_aggs = [F.count(F.lit(1)).alias("__cn")]
+        summary_aggs += [_CHUNK_AGG[r.kind](r.expr).alias(f"__s{i}") for i, r in enumerate(running)]
+        summary = d.groupBy(*kc).agg(*summary_aggs)
+        before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        summary = summary.select(
+            *kc,
+            F.coalesce(F.sum("__cn").over(before), F.lit(0)).alias("__off"),
+            *[_PREFIX_AGG[r.kind](f"__s{i}").over(before).alias(f"__p{i}") for i, r in enumerate(running)],
+        )
+        joined = d.join(summary, kc)
+    else:
+        joined = d
 
     w = Window.partitionBy(*kc).orderBy(*ko.order)
     added = [F.row_number().over(w).alias("__rl")]
@@ -155,7 +157,11 @@ def keyed_scan(
     if lag_cols and depth:
         # Only hot keys have more than one chunk, so only their rows can be carried; the
         # filter sits below this branch's shuffle, which therefore moves hot rows only.
-        hot_rows = joined.where(F.col("__hot")).select("*", F.row_number().over(w).alias("__rl"))
+        hot_rows = joined.where(F.col("__hot")).select(
+            "*",
+            F.row_number().over(w).alias("__rl"),
+            F.count(F.lit(1)).over(Window.partitionBy(*kc)).alias("__cn"),
+        )
         tail = (
             hot_rows.where(F.col("__rl") > F.col("__cn") - depth)
             .groupBy(*kc)
