@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.operators.keyed_order import HOT_KEY_ROWS, KeyedOrder, keyed_scan, value_chunk
+from thermoflow.session import materialize
 from thermoflow.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -35,9 +36,13 @@ def sort_by_temperature(readings: DataFrame) -> DataFrame:
 def with_positions(ordered: DataFrame, out: str = "pos") -> DataFrame:
     """Add 1-based positions to a sorted DataFrame without moving it to one partition.
 
-    Row ids within a sorted partition follow the sort; a partition's offset is the row
-    count of the partitions before it, from a table with one row per partition.
+    The sorted rows are written once to the shared checkpoint folder, which fixes their
+    partitions; row ids within a written partition follow the sort, and a partition's
+    offset is the row count of the partitions before it, from a table with one row per
+    partition. (Counting on the unwritten plan would let the counting branch sample its
+    own range bounds and coalesce its own partitions.)
     """
+    ordered = materialize(ordered)
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")
     )
