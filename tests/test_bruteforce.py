@@ -10,7 +10,7 @@ from tests import bruteforce as bf
 from tests.support import collect_rows, compare_rows
 from thermoflow.plans import lists, readings, streams, topic
 
-SCALES = ["sf0.001", "odd"]
+SCALES = os.environ.get("BRUTEFORCE_SCALES", "sf0.001,odd").split(",")
 
 
 @pytest.fixture(scope="module", params=SCALES)
