@@ -98,3 +98,26 @@ def test_keyed_jump_alerts_stream_equals_batch(spark, tmp_path, readings):
 def test_stream_table_reads_one_file(spark, data_root):
     path = os.path.join(data_root, "sf0.001", "sensor_readings.parquet")
     assert stream_table(spark, path).isStreaming
+
+
+def test_keyed_rise_alerts_stream_equals_batch(spark, tmp_path, readings):
+    from thermoflow.operators.alerts import rise_alerts
+
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    run_in_two_halves(spark, tmp_path, readings, lambda s: jobs.keyed_rise_alerts(s, sink, ckpt, available_now=True))
+    got = spark.read.parquet(sink).select("id", "fired_at")
+    want = rise_alerts(readings, arrival_order(), "arrival_ts", 10).select("id", "fired_at")
+    assert want.count() > 0
+    assert compare_rows(got.collect(), got.columns, want.collect(), want.columns) is None
+
+
+def test_keyed_timer_flushes_count_every_reading(spark, tmp_path, readings):
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    run_in_two_halves(spark, tmp_path, readings, lambda s: jobs.keyed_timer_flushes(s, sink, ckpt, available_now=True))
+    flushed = spark.read.parquet(sink)
+    timed = readings.where("epoch_s IS NOT NULL")
+    # Pending timers fire only when the watermark passes them; what is left is still held.
+    assert flushed.agg(F.sum("cnt")).first()[0] <= timed.count()
+    assert flushed.count() > 0
+    numbers = flushed.groupBy("id").agg(F.max("flush_no").alias("m"), F.count("*").alias("n"))
+    assert numbers.where("m != n").count() == 0

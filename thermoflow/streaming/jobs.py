@@ -115,6 +115,54 @@ def keyed_jump_alerts(
     return _start(writer, checkpoint, available_now)
 
 
+def keyed_rise_alerts(
+    readings: DataFrame, sink: str, checkpoint: str, clock: str = "arrival_ts", interval_s: int = 10,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Rise alerts with the last temperature and the pending timer per key in state.
+
+    The arrival stamp is the event time, watermarked without delay: arrivals come in
+    order, so a timer fires once any later arrival (of any key) passes its due time.
+    """
+    use_rocksdb_state(readings.sparkSession)
+    timed = (
+        readings.where(F.col("temperature").isNotNull())
+        .select("id", "seq", "temperature", F.col(clock).alias("event_time"),
+                F.unix_micros(clock).alias("arrival_us"))
+        .withWatermark("event_time", "0 seconds")
+    )
+    alerts = timed.groupBy("id").transformWithStateInPandas(
+        processors.RiseAlerts(interval_s), "id string, fired_at timestamp, message string", "append", "EventTime"
+    )
+    writer = alerts.writeStream.outputMode("append").format("parquet").option("path", sink)
+    return _start(writer, checkpoint, available_now)
+
+
+def keyed_timer_flushes(
+    readings: DataFrame, sink: str, checkpoint: str, delay: str = "3 seconds", timeout_s: int = 60,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Per-key counts flushed by event-time timers, with Spark's watermark on event time.
+
+    The watermarked column is dropped before grouping, so readings behind the watermark
+    still reach the processor and are counted; the watermark itself still drives timers.
+    Spark moves the watermark once per micro-batch, so flush points match the per-arrival
+    batch job only at one arrival per batch; every reading is counted in exactly one flush.
+    """
+    use_rocksdb_state(readings.sparkSession)
+    timed = (
+        readings.where(F.col("epoch_s").isNotNull())
+        .withColumn("event_time", F.timestamp_seconds("epoch_s"))
+        .withWatermark("event_time", delay)
+        .select("id", "seq", "epoch_s")
+    )
+    flushed = timed.groupBy("id").transformWithStateInPandas(
+        processors.TimerFlush(timeout_s), "id string, flush_no long, cnt long, last_epoch long", "append", "EventTime"
+    )
+    writer = flushed.writeStream.outputMode("append").format("parquet").option("path", sink)
+    return _start(writer, checkpoint, available_now)
+
+
 def session_counts(readings: DataFrame, delay: str = "500 seconds", gap: str = "10 minutes") -> DataFrame:
     """Event-time sessions on a stream with Spark's watermark, for an append sink.
 

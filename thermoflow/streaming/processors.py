@@ -107,3 +107,122 @@ class JumpAlerts(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+def _ms_ceiling(micros: int) -> int:
+    return -((-micros) // 1000)
+
+
+class RiseAlerts(StatefulProcessor):
+    """Timer alert when a key's temperature rose and then saw no fall for ``interval_s``.
+
+    Input columns: ``seq``, ``temperature`` (non-null) and ``arrival_us`` (arrival time in
+    microseconds), with the arrival stamp as the stream's event time. State holds the last
+    temperature and the pending due time; an event-time timer fires the alert when the
+    watermark passes the due time with no further reading of the key. A reading at or
+    after the due time fires it first, before that reading is looked at.
+    Output: ``id string, fired_at timestamp, message string``.
+    """
+
+    def __init__(self, interval_s: int = 10, initial: float = 0.0):
+        self.interval = interval_s * 1_000_000
+        self.initial = initial
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("rise", "last double, due long")
+
+    def _alerts(self, key, dues: list[int]) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "id": [key[0]] * len(dues),
+                "fired_at": pd.to_datetime(pd.Series(dues, dtype="int64"), unit="us", utc=True),
+                "message": [f"sensor {key[0]}: temperature kept rising for {self.interval // 1_000_000} s"] * len(dues),
+            }
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _batch(rows)
+        if batch.empty:
+            return
+        last, due = self.state.get() if self.state.exists() else (self.initial, None)
+        fired = []
+        for a, x in zip(batch["arrival_us"].astype("int64"), batch["temperature"].astype("float64")):
+            a = int(a)
+            if due is not None and due <= a:
+                fired.append(due)
+                self.handle.deleteTimer(_ms_ceiling(due))
+                due = None
+            if x > last and due is None:
+                due = a + self.interval
+                self.handle.registerTimer(_ms_ceiling(due))
+            elif x < last and due is not None:
+                self.handle.deleteTimer(_ms_ceiling(due))
+                due = None
+            last = float(x)
+        self.state.update((last, due))
+        if fired:
+            yield self._alerts(key, fired)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.state.exists():
+            return
+        last, due = self.state.get()
+        if due is not None and _ms_ceiling(due) == expiredTimerInfo.getExpiryTimeInMs():
+            self.state.update((last, None))
+            yield self._alerts(key, [due])
+
+    def close(self) -> None:
+        pass
+
+
+class TimerFlush(StatefulProcessor):
+    """Per key, count readings and flush the count when an event-time timer fires
+    ``timeout_s`` after the key's latest event time.
+
+    Input columns: ``seq`` and ``epoch_s``. A timer already passed by the watermark when
+    a batch's readings arrive is flushed before they are counted. Output: ``id string,
+    flush_no long, cnt long, last_epoch long``.
+    """
+
+    def __init__(self, timeout_s: int = 60):
+        self.timeout = timeout_s
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("flush", "cnt long, latest long, flushes long")
+
+    def _flush(self, key, cnt: int, latest: int, flushes: int) -> pd.DataFrame:
+        return pd.DataFrame({"id": [key[0]], "flush_no": [flushes + 1], "cnt": [cnt], "last_epoch": [latest]})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _batch(rows)
+        if batch.empty:
+            return
+        cnt, latest, flushes = self.state.get() if self.state.exists() else (0, None, 0)
+        wm_s = timerValues.getCurrentWatermarkInMs() / 1000
+        if cnt and latest + self.timeout <= wm_s:
+            yield self._flush(key, cnt, latest, flushes)
+            self.handle.deleteTimer((latest + self.timeout) * 1000)
+            cnt, latest, flushes = 0, None, flushes + 1
+        old_due = None if latest is None else (latest + self.timeout) * 1000
+        for e in batch["epoch_s"].astype("int64"):
+            latest = int(e) if cnt == 0 else max(latest, int(e))
+            cnt += 1
+        due = (latest + self.timeout) * 1000
+        if old_due is not None and old_due != due:
+            self.handle.deleteTimer(old_due)
+        if old_due != due:
+            self.handle.registerTimer(due)
+        self.state.update((cnt, latest, flushes))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.state.exists():
+            return
+        cnt, latest, flushes = self.state.get()
+        if cnt and (latest + self.timeout) * 1000 == expiredTimerInfo.getExpiryTimeInMs():
+            self.state.update((0, None, flushes + 1))
+            yield self._flush(key, cnt, latest, flushes)
+
+    def close(self) -> None:
+        pass
