@@ -163,6 +163,37 @@ def keyed_timer_flushes(
     return _start(writer, checkpoint, available_now)
 
 
+LATE_WINDOW_SCHEMA = (
+    "id string, window_start_s long, firing long, cnt long, n long, sum_temp double, max_temp double, "
+    "out_epoch long, tag string, seq long"
+)
+
+
+def keyed_late_windows(
+    readings: DataFrame, delay: str = "3 seconds", size_s: int = 10, lateness_s: int = 60
+) -> DataFrame:
+    """Window firings under allowed lateness on a stream, with too-late readings tagged.
+
+    Returns the stream of output rows; ``tag`` separates firings (``fired``) from the side
+    output (``too_late``). Use ``split_by_tag`` to write each to its own sink.
+    """
+    use_rocksdb_state(readings.sparkSession)
+    timed = (
+        readings.where(F.col("epoch_s").isNotNull())
+        .withColumn("event_time", F.timestamp_seconds("epoch_s"))
+        .withWatermark("event_time", delay)
+        .select("id", "seq", "epoch_s", F.coalesce("temperature", F.lit(0.0)).alias("temperature"),
+                F.col("temperature").isNull().alias("temp_null"))
+    )
+    out = timed.groupBy("id").transformWithStateInPandas(
+        processors.LateWindows(size_s, lateness_s), LATE_WINDOW_SCHEMA, "append", "EventTime"
+    )
+    return out.select(
+        "id", F.timestamp_seconds("window_start_s").alias("window_start"), "firing", "cnt", "n", "sum_temp",
+        (F.col("sum_temp") / F.col("n")).alias("avg_temp"), "max_temp", "out_epoch", "tag", "seq",
+    )
+
+
 def session_counts(readings: DataFrame, delay: str = "500 seconds", gap: str = "10 minutes") -> DataFrame:
     """Event-time sessions on a stream with Spark's watermark, for an append sink.
 

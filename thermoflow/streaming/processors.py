@@ -226,3 +226,100 @@ class TimerFlush(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+FIRING_COLUMNS = ["id", "window_start_s", "firing", "cnt", "n", "sum_temp", "max_temp", "out_epoch", "tag", "seq"]
+
+
+class LateWindows(StatefulProcessor):
+    """Tumbling windows per key with allowed lateness and refiring on late readings.
+
+    Input columns: ``seq``, ``epoch_s``, ``temperature``, ``temp_null`` (the temperature
+    was missing). Per window the map state holds the rows added so far (count, non-null
+    count, sum, maximum, last event time) and how often it fired. With ``wm`` the watermark
+    of the micro-batch and ``end`` the window end: ``wm < end`` adds the reading and the
+    window fires once the watermark reaches ``end`` (an event-time timer);
+    ``end <= wm < end + lateness`` adds it and fires again at once; otherwise the reading
+    is emitted with tag ``too_late`` and added nowhere. The state of a window is dropped
+    once the watermark passes ``end + lateness``.
+    Output rows (``tag`` ``fired`` or ``too_late``): see ``FIRING_COLUMNS``.
+    """
+
+    def __init__(self, size_s: int = 10, lateness_s: int = 60):
+        self.size = size_s
+        self.lateness = lateness_s
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.windows = handle.getMapState(
+            "windows", "start long",
+            "cnt long, n long, total double, has_total boolean, top double, last long, fired long",
+        )
+
+    def _row(self, key, start, w, tag="fired", seq=None):
+        cnt, n, total, has_total, top, last, fired = w
+        out_epoch = last if cnt == 1 else last + 1
+        return [key[0], start, fired, cnt, n, total if has_total else None, top, out_epoch, tag, seq]
+
+    def _emit(self, rows):
+        frame = pd.DataFrame(rows, columns=FIRING_COLUMNS)
+        for c in ("window_start_s", "firing", "cnt", "n", "out_epoch", "seq"):
+            frame[c] = frame[c].astype("Int64")
+        return frame
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _batch(rows)
+        if batch.empty:
+            return
+        wm = timerValues.getCurrentWatermarkInMs()
+        wm = None if wm <= 0 else wm // 1000
+        out = []
+        if wm is not None and self.windows.exists():
+            # Rows of a batch are handled before its timers: fire the windows the watermark
+            # has already closed, with the rows they held before this batch.
+            for (start,), w in list(self.windows.iterator()):
+                if w[6] == 0 and wm >= start + self.size:
+                    w = (*w[:6], 1)
+                    self.windows.updateValue((start,), w)
+                    out.append(self._row(key, start, w))
+        for seq, e, t, missing in zip(batch["seq"], batch["epoch_s"], batch["temperature"], batch["temp_null"]):
+            e = int(e)
+            start = e - e % self.size
+            end = start + self.size
+            if wm is not None and wm >= end + self.lateness:
+                out.append([key[0], start, None, None, None, None, None, e, "too_late", int(seq)])
+                continue
+            w = self.windows.getValue((start,)) if self.windows.containsKey((start,)) else (0, 0, 0.0, False, None, e, 0)
+            cnt, n, total, has_total, top, last, fired = w
+            cnt, last = cnt + 1, e
+            if not missing:
+                t = float(t)
+                n, total, has_total = n + 1, total + t, True
+                top = t if top is None or t != t or (top == top and t > top) else top
+            if cnt == 1 and fired == 0:
+                self.handle.registerTimer(end * 1000 - 1)
+                self.handle.registerTimer((end + self.lateness) * 1000 - 1)
+            if wm is not None and wm >= end:
+                fired += 1
+                out.append(self._row(key, start, (cnt, n, total, has_total, top, last, fired)))
+            self.windows.updateValue((start,), (cnt, n, total, has_total, top, last, fired))
+        if out:
+            yield self._emit(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        at = expiredTimerInfo.getExpiryTimeInMs() + 1
+        end = at // 1000
+        start = end - self.size
+        if self.windows.containsKey((start,)):
+            w = self.windows.getValue((start,))
+            if w[6] == 0:
+                w = (*w[:6], 1)
+                self.windows.updateValue((start,), w)
+                yield self._emit([self._row(key, start, w)])
+            return
+        start = end - self.lateness - self.size
+        if self.windows.containsKey((start,)):
+            self.windows.removeKey((start,))
+
+    def close(self) -> None:
+        pass
