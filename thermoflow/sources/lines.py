@@ -12,6 +12,7 @@ they go to a quarantine with their message coordinates and raw bytes.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import ArrayType
 from pyspark.sql import functions as F
 
 from thermoflow.functions.text import (
@@ -27,6 +28,18 @@ COORDINATES = ["topic", "partition", "offset"]
 READING_COLUMNS = ["id", "epoch_s", "temperature"]
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows meeting ``condition``, as a zero-or-one-row ``inline``.
+
+    A plain filter on a parsed column would be pushed below the projections that compute
+    it, with the whole parse inlined into the filter and evaluated a second time; keeping
+    the choice inside the projection parses every message once.
+    """
+    struct_type = df.select(*columns).schema
+    empty = F.array().cast(ArrayType(struct_type))
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns))).otherwise(empty)))
+
+
 def _finish(staged: DataFrame, text: Column, enough: Column, id_col: Column, epoch: Column, temp: Column) -> DataFrame:
     """Add ``id, epoch_s, temperature, reject_reason`` from already-projected parts.
 
@@ -91,15 +104,14 @@ def parse_readings(
     if strict:
         failure = F.raise_error(F.concat(F.lit("unparsable reading message: "), F.col("reject_reason")))
         parsed = parsed.where(F.when(F.col("reject_reason").isNotNull(), failure).isNull())
-    return parsed.where(F.col("epoch_s").isNotNull()).select(*COORDINATES, *READING_COLUMNS, *keep)
+    return rows_where(parsed, F.col("reject_reason").isNull(), [*COORDINATES, *READING_COLUMNS, *keep])
 
 
 def quarantined_messages(messages: DataFrame, trimmed: bool = False) -> DataFrame:
     """Messages the parser rejects: coordinates, raw value bytes unchanged, and a reason."""
     parsed = parse_messages(messages, trimmed=trimmed)
-    return parsed.where(F.col("reject_reason").isNotNull()).select(
-        *COORDINATES, "value", F.col("reject_reason").alias("reason")
-    )
+    parsed = parsed.withColumnRenamed("reject_reason", "reason")
+    return rows_where(parsed, F.col("reason").isNotNull(), [*COORDINATES, "value", "reason"])
 
 
 def csv_readings(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -129,8 +141,8 @@ class CsvTable:
 
     def __init__(self, parsed: DataFrame, view: str, extra: list[str]):
         self.view = view
-        self.rows = parsed.where(F.col("reject_reason").isNull()).select(*extra, *READING_COLUMNS)
-        self.rejected = parsed.where(F.col("reject_reason").isNotNull())
+        self.rows = rows_where(parsed, F.col("reject_reason").isNull(), [*extra, *READING_COLUMNS])
+        self.rejected = rows_where(parsed, F.col("reject_reason").isNotNull(), parsed.columns)
         self.rows.createOrReplaceTempView(view)
 
     def rejected_count(self) -> int:
