@@ -89,3 +89,14 @@ def test_watermark_buckets(table, con):
 def test_timer_flushes(table, con):
     t = state.timer_flushes(table, 3, 60, ko=seq_ko(), bucket=1000)
     assert compare_with_sql(t, con, plans.KEYED_EVENT_TIMER_SQL) is None
+
+
+def test_session_setting_lowers_threshold(spark, table, con):
+    from thermoflow.operators.keyed_order import HOT_KEY_SETTING
+
+    spark.conf.set(HOT_KEY_SETTING, "300")
+    try:
+        f = plans.over_bounded_rows_event(spark, os.path.dirname(table.inputFiles()[0].replace("file:", "")))
+        assert compare_with_sql(f, con, plans.OVER_BOUNDED_ROWS_EVENT_SQL) is None
+    finally:
+        spark.conf.unset(HOT_KEY_SETTING)

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1 << 24
+# Session setting that replaces the default threshold, for tuning a deployment.
+HOT_KEY_SETTING = "thermoflow.hotKeyRows"
 CHUNK = "__chunk"
 
 _CHUNK_AGG = {
@@ -86,8 +88,11 @@ def value_chunk(col: str, width: int) -> Column:
 
 def assign_chunks(df: DataFrame, ko: KeyedOrder) -> DataFrame:
     """Add ``__chunk`` (the chunk expression for hot keys, 0 for every other key) and ``__hot``."""
+    threshold = ko.hot_rows
+    if threshold == HOT_KEY_ROWS:
+        threshold = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     counts = df.groupBy(*ko.keys).agg(F.count(F.lit(1)).alias("__key_rows"))
-    hot = counts.where(F.col("__key_rows") >= ko.hot_rows).select(*ko.keys, F.lit(True).alias("__hot"))
+    hot = counts.where(F.col("__key_rows") >= threshold).select(*ko.keys, F.lit(True).alias("__hot"))
     return (
         df.join(F.broadcast(hot), list(ko.keys), "left")
         .withColumn("__hot", F.coalesce(F.col("__hot"), F.lit(False)))
