@@ -100,3 +100,14 @@ def test_session_setting_lowers_threshold(spark, table, con):
         assert compare_with_sql(f, con, plans.OVER_BOUNDED_ROWS_EVENT_SQL) is None
     finally:
         spark.conf.unset(HOT_KEY_SETTING)
+
+
+def test_rise_alerts_split(table):
+    from thermoflow.operators.alerts import rise_alerts
+
+    from tests.support import compare_rows
+
+    split = rise_alerts(table, seq_ko(), "arrival_ts", 10).select("id", "fired_at")
+    whole = rise_alerts(table, frames.arrival_order(), "arrival_ts", 10).select("id", "fired_at")
+    assert whole.count() > 0
+    assert compare_rows(split.collect(), split.columns, whole.collect(), whole.columns) is None

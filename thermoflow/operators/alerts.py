@@ -12,10 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.operators.keyed_order import KeyedOrder, Running, keyed_scan, value_chunk
-
-RN_CHUNK = 1 << 20
-
+from thermoflow.operators.keyed_order import KeyedOrder, Running, keyed_scan
 
 def _not_nan(*cols: Column) -> Column:
     cond = F.lit(True)
@@ -62,30 +59,33 @@ def rise_alerts(
     """
     gap = interval_s * 1_000_000
     readings = df.where(F.col("temperature").isNotNull())
-    s = keyed_scan(readings, ko, rn="__order", lag_cols=["temperature"], depth=1)
+    s = keyed_scan(readings, ko, rn=None, lag_cols=["temperature"], depth=1)
     prev = F.coalesce(F.col("temperature__lag1"), F.lit(initial))
     cur = F.col("temperature")
     rise = _not_nan(cur, prev) & (cur > prev)
     fall = _not_nan(cur, prev) & (cur < prev)
     events = s.where(rise | fall).select(
-        *ko.keys, "__order", F.unix_micros(clock).alias("__a"), fall.alias("__fall")
+        *ko.keys, *ko.order, F.struct(*ko.order).alias("__ord"), F.unix_micros(clock).alias("__a"),
+        fall.alias("__fall"),
     )
 
-    eo = KeyedOrder(ko.keys, ["__order"], value_chunk("__order", RN_CHUNK), ko.hot_rows)
+    # A run is named by the arrival position of the fall that opened it (null before any).
     marked = keyed_scan(
         events,
-        eo,
+        ko,
         rn=None,
-        running=[Running("__run", "max", F.when(F.col("__fall"), F.col("__order")), "before")],
+        running=[Running("__run", "max", F.when(F.col("__fall"), F.col("__ord")), "before")],
     )
-    marked = marked.withColumn("__run", F.coalesce("__run", F.lit(0)))
     rises = marked.where(~F.col("__fall")).groupBy(*ko.keys, "__run").agg(
         F.array_sort(F.collect_list("__a")).alias("__rises")
     )
-    ends = marked.where(F.col("__fall")).select(*ko.keys, "__run", F.col("__a").alias("__end"))
+    ends = marked.where(F.col("__fall")).select(
+        *[F.col(k).alias(f"__e_{k}") for k in ko.keys], F.col("__run").alias("__e_run"), F.col("__a").alias("__end")
+    )
+    on = [F.col(k) == F.col(f"__e_{k}") for k in ko.keys] + [F.col("__run").eqNullSafe(F.col("__e_run"))]
     # The horizon is one value for the whole input: a scalar subquery, planned once.
     h = df.select(F.max(F.unix_micros(clock))).scalar() if horizon is None else F.unix_micros(horizon)
-    runs = rises.join(ends, [*ko.keys, "__run"], "left").withColumn("__h", h)
+    runs = rises.join(ends, on, "left").withColumn("__h", h)
     h = F.col("__h")
     end = F.coalesce(F.col("__end"), h)
 
