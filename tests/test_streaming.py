@@ -147,3 +147,14 @@ def test_late_windows_one_arrival_per_batch_matches_batch(spark, tmp_path):
     expected = sorted((r.window_start, r.firing, r.out_epoch - 1704067200, r.max_temp) for r in batch.collect())
     # The last window closes only at the end of input in batch; the stream keeps it open.
     assert fired == [f for f in expected if f[2] != 73], (fired, expected)
+
+
+def test_keyed_last_temperatures_survive_restart(spark, tmp_path, readings):
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    run_in_two_halves(spark, tmp_path, readings, lambda s: jobs.keyed_last_temperatures(s, sink, ckpt, available_now=True))
+    got = jobs.read_latest(spark, sink, "id string, last_temps array<double>, last_seq long")
+    want = state.last_temperatures(readings, 5)
+    # The stream form carries NaN temperatures as null (pandas holds both as NaN).
+    want = want.withColumn("last_temps", F.transform("last_temps", lambda t: F.when(~F.isnan(t), t)))
+    got = got.select("id", "last_temps", "last_seq")
+    assert compare_rows(got.collect(), got.columns, want.collect(), want.columns) is None

@@ -87,10 +87,7 @@ def running_counts(
 
 def read_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The latest committed state of a ``running_counts`` sink."""
-    done = versions(spark, f"{sink}/state")
-    if not done:
-        return spark.createDataFrame([], "id string, cnt long")
-    return spark.read.parquet(version_path(f"{sink}/state", done[-1]))
+    return read_latest(spark, sink, "id string, cnt long")
 
 
 def keyed_numbering(readings: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -103,6 +100,38 @@ def keyed_numbering(readings: DataFrame, sink: str, checkpoint: str, available_n
     return _start(writer, checkpoint, available_now)
 
 
+def keyed_last_temperatures(
+    readings: DataFrame, sink: str, checkpoint: str, size: int = 5, available_now: bool = False
+) -> StreamingQuery:
+    """Temperatures of each key's last ``size`` arrivals in list state, kept in a keyed sink.
+
+    Each micro-batch emits the new list of every key it touched; the sink keeps the latest
+    list per key as a versioned table (``sink/state/v=<batch id>``), so a replayed batch
+    rebuilds the same version.
+    """
+    use_rocksdb_state(readings.sparkSession)
+    lists_ = readings.select("id", "seq", "temperature").groupBy("id").transformWithStateInPandas(
+        processors.LastTemperatures(size), "id string, last_temps array<double>, last_seq long", "append", "None"
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = [v for v in versions(spark, f"{sink}/state") if v < batch_id]
+        state = spark.read.parquet(version_path(f"{sink}/state", earlier[-1])) if earlier else None
+        messages = batch.withColumn("op", F.lit(UPSERT))
+        apply_upserts(state, messages).write.mode("overwrite").parquet(version_path(f"{sink}/state", batch_id))
+
+    return _start(lists_.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def read_latest(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The latest committed version of a versioned keyed sink."""
+    done = versions(spark, f"{sink}/state")
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(version_path(f"{sink}/state", done[-1]))
+
+
 def keyed_jump_alerts(
     readings: DataFrame, sink: str, checkpoint: str, threshold: float = 10.0, available_now: bool = False
 ) -> StreamingQuery:
