@@ -80,3 +80,22 @@ def test_upsert_keeps_first_time(spark):
     expected = [("a", 5, 2.0), ("b", 10, 3.0), ("z", 6, None)]
     assert sorted(tuple(r) for r in once.collect()) == expected
     assert sorted(tuple(r) for r in twice.collect()) == expected
+
+
+def test_stream_batch_writers(spark, tmp_path):
+    import datetime
+
+    from thermoflow.streaming import jobs
+
+    t = datetime.datetime(2026, 5, 4, tzinfo=datetime.timezone.utc)
+    readings = spark.createDataFrame(
+        [("x", 0, 5, "a", 1, 20.0, t), ("x", 1, 2, "a", 2, 35.0, t + datetime.timedelta(seconds=1)),
+         ("x", 2, 9, "b", 3, 1.0e7, t)],
+        "topic string, partition int, offset long, id string, epoch_s long, temperature double, timestamp timestamp",
+    )
+    path = str(tmp_path / "calls.jsonl")
+    jobs.hash_writer("sensor", lambda: RecordingClient(path))(readings, 0)
+    assert sorted((c[2], c[3]) for c in calls(path)) == [("a", "35.0"), ("b", "1.0E7")]
+    docs = str(tmp_path / "docs.jsonl")
+    jobs.search_writer("sensor", lambda: RecordingClient(docs))(readings, 0)
+    assert sorted(c[1]["index"]["_id"] for c in calls(docs)) == ["x/0/5", "x/1/2", "x/2/9"]

@@ -158,3 +158,24 @@ def test_keyed_last_temperatures_survive_restart(spark, tmp_path, readings):
     want = want.withColumn("last_temps", F.transform("last_temps", lambda t: F.when(~F.isnan(t), t)))
     got = got.select("id", "last_temps", "last_seq")
     assert compare_rows(got.collect(), got.columns, want.collect(), want.columns) is None
+
+
+def test_parsed_stream_relays_lines_across_restart(spark, tmp_path, data_root):
+    from thermoflow.sinks.topics import relay_line
+
+    messages = spark.read.parquet(os.path.join(data_root, "sf0.001", "reading_lines.parquet"))
+    out, quarantine, ckpt = (str(tmp_path / n) for n in ("out", "quarantine", "ckpt"))
+
+    def to_files(readings, batch_id):
+        readings.select(*lines.COORDINATES, relay_line().alias("value")).write.mode("overwrite").parquet(
+            f"{out}/batch={batch_id}")
+
+    ordered = messages.withColumn("seq", F.col("offset") * 8 + F.col("partition"))
+    run_in_two_halves(
+        spark, tmp_path, ordered,
+        lambda s: jobs.parsed_stream(s.drop("seq"), to_files, ckpt, quarantine, available_now=True),
+    )
+    got = spark.read.parquet(out).select(*lines.COORDINATES, "value")
+    want = lines.parse_readings(messages).select(*lines.COORDINATES, relay_line().alias("value"))
+    assert compare_rows(got.collect(), got.columns, want.collect(), want.columns) is None
+    assert spark.read.parquet(quarantine).count() == lines.quarantined_messages(messages).count()

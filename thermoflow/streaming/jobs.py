@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from collections.abc import Callable
+
+from thermoflow.functions.text import java_double_text
 from thermoflow.operators.changelog import UPSERT, apply_upserts
+from thermoflow.sinks import keyvalue, relational, search
+from thermoflow.sinks import topics as topic_sink
 from thermoflow.session import use_rocksdb_state
 from thermoflow.sources import lines
 from thermoflow.streaming import processors
@@ -54,6 +59,87 @@ def ingest_messages(
     return _start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+BatchWriter = Callable[[DataFrame, int], None]
+ARRIVAL = ["timestamp", "partition", "offset"]
+
+
+def parsed_stream(
+    messages: DataFrame,
+    write_batch: BatchWriter,
+    checkpoint: str,
+    quarantine: str | None = None,
+    trimmed: bool = False,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Parse every micro-batch of topic messages once and hand the readings to a sink.
+
+    Rejected messages go to ``quarantine/batch=<id>`` with their coordinates and raw
+    bytes; ``write_batch`` receives ``topic, partition, offset, id, epoch_s, temperature,
+    timestamp`` and the batch id. Offsets are committed to the checkpoint after the batch,
+    so a restart resumes where the last finished batch ended and replays at most one batch.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        parsed = lines.parse_messages(batch, trimmed=trimmed).persist()
+        try:
+            if quarantine:
+                bad = lines.rows_where(
+                    parsed.withColumnRenamed("reject_reason", "reason"),
+                    F.col("reason").isNotNull(),
+                    [*lines.COORDINATES, "value", "reason"],
+                )
+                bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+            ok = lines.rows_where(
+                parsed, F.col("reject_reason").isNull(), [*lines.COORDINATES, *lines.READING_COLUMNS, "timestamp"]
+            )
+            write_batch(ok, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return _start(messages.writeStream.foreachBatch(run), checkpoint, available_now)
+
+
+def relay_writer(bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> BatchWriter:
+    """Publish each reading as ``(id,epoch,temperature)`` text, unkeyed, to a Kafka topic."""
+
+    def write(readings: DataFrame, batch_id: int) -> None:
+        topic_sink.publish(readings.select(topic_sink.relay_line().alias("value")), bootstrap_servers, topic, options)
+
+    return write
+
+
+def hash_writer(name: str, client_factory: Callable[[], object]) -> BatchWriter:
+    """Keep each sensor's last-arriving temperature as text in one key-value hash."""
+
+    def write(readings: DataFrame, batch_id: int) -> None:
+        keyvalue.write_hash(keyvalue.latest_per_key(readings, F.struct(*ARRIVAL)), name, client_factory)
+
+    return write
+
+
+def search_writer(index: str, client_factory: Callable[[], object]) -> BatchWriter:
+    """Index one string-typed document per reading, identified by its message coordinates."""
+
+    def write(readings: DataFrame, batch_id: int) -> None:
+        docs = readings.select(
+            *lines.COORDINATES, "id", java_double_text("temperature").alias("temp"),
+            F.col("epoch_s").cast("string").alias("ts"),
+        )
+        search.bulk_index(search.documents(docs, search.message_doc_id(), ["id", "temp", "ts"]), index, client_factory)
+
+    return write
+
+
+def relational_writer(url: str, table: str, properties: dict[str, str], dialect: str = "merge") -> BatchWriter:
+    """Upsert ``(id, time, tem)``: a new id takes its first time, every id its last temperature."""
+
+    def write(readings: DataFrame, batch_id: int) -> None:
+        batch = relational.first_time_last_value(readings, F.struct(*ARRIVAL))
+        relational.jdbc_upsert(batch, url, table, ["id"], ["tem"], properties, dialect=dialect)
+
+    return write
+
+
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The typed table an ingest job wrote, without its batch column."""
     return spark.read.parquet(table).select(*TYPED_COLUMNS)
