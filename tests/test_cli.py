@@ -20,3 +20,14 @@ def test_cli_reads_credentials_from_environment(monkeypatch):
     opts = cli._pairs(["user=reader"])
     opts.update({k: os.environ[v] for k, v in cli._pairs(["password=SINK_SECRET"]).items()})
     assert opts == {"user": "reader", "password": "made-up-password-for-the-test"}
+
+
+def test_cli_stream_ingest_from_files(spark, data_root, tmp_path):
+    out, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    folder = tmp_path / "messages"
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "reading_lines.parquet")).write.parquet(str(folder))
+    cli.main(["stream", "ingest", "--checkpoint", ckpt, "--source", "files", "--source-option", f"path={folder}",
+              "--sink-option", f"path={out}", "--available-now"])
+    from thermoflow.streaming import jobs
+
+    assert jobs.read_ingested(spark, out).count() > 0

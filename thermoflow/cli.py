@@ -2,6 +2,14 @@
 
     python -m thermoflow.cli JOB --input FOLDER [--sink KIND] [--sink-option KEY=VALUE ...]
                                  [--conf KEY=VALUE ...]
+    python -m thermoflow.cli stream {relay,hash,search,relational,ingest} --checkpoint PATH
+                                 [--source kafka|files] [--source-option KEY=VALUE ...]
+                                 [--sink-option KEY=VALUE ...] [--quarantine PATH] [--trimmed]
+
+Streaming jobs read topic messages (``--source kafka`` with ``kafka.*`` and ``subscribe``
+options, or ``--source files`` with ``path=`` of Parquet message files), parse each
+micro-batch once, quarantine bad messages and write the readings to the sink; restarted
+with the same checkpoint they resume after the last finished batch.
 
 ``--input`` is a folder of Parquet tables. ``--sink`` is one of ``parquet`` (default;
 ``path=``), ``csv`` (``path=``), ``kafka`` (``kafka.bootstrap.servers=``, ``topic=``, any
@@ -19,6 +27,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoflow.plans import lists, readings, streams, topic
+from thermoflow.streaming import jobs as stream_jobs
 from thermoflow.sinks import files
 from thermoflow.sinks import relational
 from thermoflow.sinks import topics as topic_sink
@@ -62,7 +71,71 @@ def write(result: DataFrame, sink: str, options: dict[str, str]) -> None:
         raise SystemExit(f"unknown sink: {sink}")
 
 
+def _client_factory(options: dict[str, str]):
+    """A client factory from ``client=module:callable`` plus ``client.*`` keyword options."""
+    module_name, _, attr = options["client"].partition(":")
+    kwargs = {k[len("client."):]: v for k, v in options.items() if k.startswith("client.")}
+
+    def build():
+        import importlib
+
+        return getattr(importlib.import_module(module_name), attr)(**kwargs)
+
+    return build
+
+
+def stream_main(argv: list[str]) -> None:
+    parser = argparse.ArgumentParser(prog="thermoflow stream")
+    parser.add_argument("kind", choices=["relay", "hash", "search", "relational", "ingest"])
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--source", default="kafka", choices=["kafka", "files"])
+    parser.add_argument("--source-option", action="append", help="KEY=VALUE")
+    parser.add_argument("--source-option-env", action="append", help="KEY=ENVIRONMENT_VARIABLE")
+    parser.add_argument("--sink-option", action="append", help="KEY=VALUE")
+    parser.add_argument("--sink-option-env", action="append", help="KEY=ENVIRONMENT_VARIABLE")
+    parser.add_argument("--quarantine")
+    parser.add_argument("--trimmed", action="store_true")
+    parser.add_argument("--available-now", action="store_true")
+    args = parser.parse_args(argv)
+
+    source_opts = _pairs(args.source_option)
+    source_opts.update({k: os.environ[v] for k, v in _pairs(args.source_option_env).items()})
+    sink = _pairs(args.sink_option)
+    sink.update({k: os.environ[v] for k, v in _pairs(args.sink_option_env).items()})
+    spark = SparkSession.builder.appName(f"thermoflow-stream-{args.kind}").getOrCreate()
+    if args.source == "kafka":
+        messages = spark.readStream.format("kafka").options(**source_opts).load()
+    else:
+        path = source_opts.pop("path")
+        schema = spark.read.parquet(path).schema
+        messages = spark.readStream.schema(schema).options(**source_opts).parquet(path)
+
+    if args.kind == "ingest":
+        query = stream_jobs.ingest_messages(
+            messages, sink["path"], args.quarantine or f"{sink['path']}_quarantine", args.checkpoint, args.available_now
+        )
+    else:
+        if args.kind == "relay":
+            extra = {k: v for k, v in sink.items() if k.startswith("kafka.") and k != "kafka.bootstrap.servers"}
+            writer = stream_jobs.relay_writer(sink["kafka.bootstrap.servers"], sink["topic"], extra)
+        elif args.kind == "hash":
+            writer = stream_jobs.hash_writer(sink.get("name", "sensor"), _client_factory(sink))
+        elif args.kind == "search":
+            writer = stream_jobs.search_writer(sink.get("index", "sensor"), _client_factory(sink))
+        else:
+            props = {k: sink[k] for k in ("user", "password", "driver") if k in sink}
+            writer = stream_jobs.relational_writer(sink["url"], sink["dbtable"], props, sink.get("dialect", "merge"))
+        query = stream_jobs.parsed_stream(
+            messages, writer, args.checkpoint, args.quarantine, args.trimmed, args.available_now
+        )
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "stream":
+        stream_main(argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="thermoflow")
     parser.add_argument("job")
     parser.add_argument("--input", required=True, help="folder of Parquet tables")
