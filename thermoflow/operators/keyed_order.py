@@ -41,8 +41,9 @@ _PREFIX_AGG = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 class KeyedOrder:
     """Rows grouped by ``keys`` and totally ordered by ``order`` inside a key.
 
-    ``chunk`` is a bigint expression that never decreases along ``order`` within a key;
-    it is used for hot keys only. Rows that tie on ``order`` must be interchangeable.
+    ``chunk`` is a bigint expression that never decreases along ``order`` within a key
+    and is never null on the rows given (filter rows without an order value first); it
+    is used for hot keys only. Rows that tie on ``order`` must be interchangeable.
     """
 
     keys: Sequence[str]
