@@ -21,20 +21,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="thermoflow-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    _set_context_checkpoint_dir(spark, root)
     return root
 
 
+def _set_context_checkpoint_dir(spark: SparkSession, root: str) -> None:
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return  # a remote session has no context here; the server reads the setting
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the shared checkpoint root."""
     root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    _set_context_checkpoint_dir(spark, root)
     return root
 
 
