@@ -34,3 +34,25 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """One row per line of a text file or folder, in a ``value`` string column."""
+    return spark.readStream.text(path) if stream else spark.read.text(path)
+
+
+def read_topic(
+    spark: SparkSession, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None,
+    stream: bool = True,
+) -> DataFrame:
+    """A Kafka topic with Spark's fixed message schema (key, value, topic, partition,
+    offset, timestamp, timestampType); needs Spark's Kafka connector. Security settings
+    go in ``options`` as ``kafka.*`` keys."""
+    reader = spark.readStream if stream else spark.read
+    return (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .options(**(options or {}))
+        .load()
+    )
