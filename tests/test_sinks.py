@@ -99,3 +99,24 @@ def test_stream_batch_writers(spark, tmp_path):
     docs = str(tmp_path / "docs.jsonl")
     jobs.search_writer("sensor", lambda: RecordingClient(docs))(readings, 0)
     assert sorted(c[1]["index"]["_id"] for c in calls(docs)) == ["x/0/5", "x/1/2", "x/2/9"]
+
+
+def test_csv_sink_round_trip_keeps_odd_values(spark, tmp_path):
+    import math
+
+    from thermoflow.sinks import files
+
+    # Made-up ids with the characters a CSV writer must protect.
+    rows = [("", 1.0), (None, 2.0), (" a\t", None), ('q"x,y', math.nan), ("z", math.inf), ("w", -math.inf),
+            ('"', -0.0), ("b", 1.0e7), ("  ", 3.5)]
+    df = spark.createDataFrame(rows, "id string, temperature double")
+    folder = str(tmp_path / "csv")
+    files.append_csv(df, folder)
+    files.append_csv(df, folder)
+    back = files.read_csv(spark, folder, "id string, temperature double").collect()
+
+    def key(r):
+        t = r[1]
+        return (r[0] is None, r[0] or "", "nan" if t is not None and math.isnan(t) else repr(t))
+
+    assert sorted(map(key, back)) == sorted(map(key, rows * 2))
