@@ -4,7 +4,8 @@ Each edit kind alone is a join or a numbering: appends number the new rows after
 list's last position, ordered inserts merge by record id, renames join on the id and
 deletions remove the first matching rows by position. Applying a mixed log in order is
 inherently sequential within a list (a deletion removes whatever row is first *at that
-moment*), so ``apply_edits`` replays each list's log in one pandas task, lists in parallel.
+moment*), so ``apply_edits`` replays each edited list's log in one pandas task, lists in
+parallel; lists without edits are only renumbered, in Spark.
 """
 
 from __future__ import annotations
@@ -111,7 +112,7 @@ def _replay_list(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
+def apply_edits(entries: DataFrame, edits: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every list after applying its whole edit log in ``edit_id`` order.
 
     ``add`` appends; ``add_ordered`` inserts before the first row with a greater id (or at
@@ -119,11 +120,19 @@ def apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
     holding it. Lists only in the log start empty; empty lists give no rows. Returns
     ``list_id, pos, hero_id, hero_name`` with ``pos`` renumbered from 1.
     """
-    rows = entries.select(
+    edited = edits.select("list_id").distinct()
+    # Lists without edits only need their positions renumbered, which Spark does directly.
+    untouched = entries.join(edited, "list_id", "left_anti")
+    ko = KeyedOrder(["list_id"], ["pos"], value_chunk("pos", EDIT_CHUNK), hot_rows)
+    renumbered = keyed_scan(untouched, ko, rn="__rn").select(
+        "list_id", F.col("__rn").alias("pos"), "hero_id", "hero_name"
+    )
+    rows = entries.join(edited, "list_id", "left_semi").select(
         "list_id", F.lit(0).alias("__kind"), F.col("pos").alias("__k"), F.lit(None).cast("string").alias("op"),
         "hero_id", "hero_name",
     )
     log = edits.select(
         "list_id", F.lit(1).alias("__kind"), F.col("edit_id").alias("__k"), "op", "hero_id", "hero_name"
     )
-    return rows.unionByName(log).groupBy("list_id").applyInPandas(_replay_list, EDITED_SCHEMA)
+    replayed = rows.unionByName(log).groupBy("list_id").applyInPandas(_replay_list, EDITED_SCHEMA)
+    return renumbered.unionByName(replayed)
