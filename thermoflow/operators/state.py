@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators.frames import SEQ_CHUNK, arrival_order
 from thermoflow.operators.keyed_order import HOT_KEY_ROWS, KeyedOrder, Running, keyed_scan, value_chunk
 from thermoflow.operators.lateness import with_watermark_by_seq
+from thermoflow.session import materialize
 
 
 def number_readings(readings: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -52,7 +53,8 @@ def timer_flushes(
     values, so no per-key loop is needed.
     """
     timed = readings.where(F.col("epoch_s").isNotNull()).select("id", "seq", "epoch_s")
-    marked = with_watermark_by_seq(timed, delay_s, **({"bucket": bucket} if bucket else {}))
+    # The watermark feeds two scans; writing it once keeps it from being computed per branch.
+    marked = materialize(with_watermark_by_seq(timed, delay_s, **({"bucket": bucket} if bucket else {})))
     ko = ko or arrival_order(hot_rows)
     s = keyed_scan(
         marked, ko, rn=None, keep_chunk=True,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators import changelog, frames, lateness, projections, sessions, state, windows
 from thermoflow.operators.alerts import jump_alerts, rise_alerts
 from thermoflow.operators.ordering import sort_by_temperature
-from thermoflow.session import job_folder
+from thermoflow.session import job_folder, materialize
 from thermoflow.sinks import files, topics
 from thermoflow.sources.tables import READINGS, read_table
 
@@ -131,7 +131,7 @@ def over_bounded_rows_proc(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_over_moving_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Three-reading moving average over readings a 500 s watermark did not drop."""
-    kept = lateness.drop_behind_watermark(_readings(spark, folder), 500)
+    kept = materialize(lateness.drop_behind_watermark(_readings(spark, folder), 500))
     return frames.moving_avg(kept, 2)
 
 
@@ -207,14 +207,14 @@ def late_side_output(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Every firing of 10-second window means under 60 s of allowed lateness."""
     timed = _readings(spark, folder).where(F.col("epoch_s").isNotNull())
-    marked = lateness.with_watermark_by_seq(timed, 3)
+    marked = materialize(lateness.with_watermark_by_seq(timed, 3))
     f = lateness.window_firings(marked, ["seq"], 10, 60)
     return f.select("id", "window_start", "firing", "n", "avg_temp")
 
 
 def stream_session_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions (10-minute gap) over readings a 500 s watermark did not drop."""
-    kept = lateness.drop_behind_watermark(_readings(spark, folder), 500)
+    kept = materialize(lateness.drop_behind_watermark(_readings(spark, folder), 500))
     s = sessions.event_sessions(kept, 600)
     return s.select("id", "session_start", "session_end", "cnt")
 

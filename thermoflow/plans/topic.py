@@ -117,15 +117,15 @@ def line_rise_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_window_max_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Every firing of 10-second window maxima under a 3 s watermark and 60 s lateness."""
-    marked = lateness.with_watermark_by_arrival(_parsed(spark, folder, passes=2), 3, ARRIVAL, "timestamp")
+    marked = materialize(lateness.with_watermark_by_arrival(_parsed(spark, folder), 3, ARRIVAL, "timestamp"))
     f = lateness.window_firings(marked, ARRIVAL, 10, 60)
     return f.select("id", "window_start", "window_end", "firing", "out_epoch", "max_temp")
 
 
 def file_moving_avg_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per kept line, count and mean of the sensor's last three readings by event time."""
-    marked = lateness.with_watermark_by_arrival(_parsed(spark, folder, passes=4), 500, ARRIVAL, "timestamp")
-    kept = marked.where(F.col("wm").isNull() | (F.col("epoch_s") >= F.col("wm"))).drop("wm")
+    marked = lateness.with_watermark_by_arrival(_parsed(spark, folder), 500, ARRIVAL, "timestamp")
+    kept = materialize(marked.where(F.col("wm").isNull() | (F.col("epoch_s") >= F.col("wm"))).drop("wm"))
     ko = KeyedOrder(["id"], ["epoch_s", *ARRIVAL], frames.time_chunk("epoch_s", frames.EVENT_CHUNK_SECONDS))
     f = frames.rows_frame(kept, ko, 2)
     return f.select(*lines.COORDINATES, "id", F.timestamp_seconds("epoch_s").alias("ts"), "cnt", "avg_temp")
