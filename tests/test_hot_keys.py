@@ -111,3 +111,8 @@ def test_rise_alerts_split(table):
     whole = rise_alerts(table, frames.arrival_order(), "arrival_ts", 10).select("id", "fired_at")
     assert whole.count() > 0
     assert compare_rows(split.collect(), split.columns, whole.collect(), whole.columns) is None
+
+
+def test_pauses_split(table, con):
+    p = sessions.pauses(table, 600, hot_rows=HOT)
+    assert compare_with_sql(p, con, plans.SENSOR_PAUSE_REPORT_SQL) is None

@@ -19,6 +19,7 @@ CASES = [
     (readings.window_properties_chain, readings.WINDOW_PROPERTIES_CHAIN_SQL),
     (readings.session_event_time, readings.SESSION_EVENT_TIME_SQL),
     (readings.session_proc_time, readings.SESSION_PROC_TIME_SQL),
+    (readings.sensor_pause_report, readings.SENSOR_PAUSE_REPORT_SQL),
     (readings.tumble_count, readings.TUMBLE_COUNT_SQL),
     (readings.slide_count, readings.SLIDE_COUNT_SQL),
     (readings.over_moving_avg, readings.OVER_MOVING_AVG_SQL),

@@ -76,3 +76,21 @@ def event_sessions(readings: DataFrame, gap_seconds: int = 600, **kw) -> DataFra
 def arrival_sessions(readings: DataFrame, gap_seconds: int = 600, clock: str = "arrival_ts", **kw) -> DataFrame:
     """Processing-time sessions per sensor, on the supplied arrival stamp."""
     return sessions(readings, clock, gap_seconds, **kw)
+
+
+def pauses(readings: DataFrame, min_gap_seconds: int = 600, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Silences per sensor: consecutive readings in event-time order more than
+    ``min_gap_seconds`` apart. Returns ``id, pause_start, pause_end, pause_s`` (the two
+    readings' times and the gap in seconds)."""
+    from thermoflow.operators.keyed_order import keyed_scan, time_chunk
+
+    timed = readings.where(F.col("epoch_s").isNotNull()).select("id", "epoch_s", "seq")
+    ko = KeyedOrder(["id"], ["epoch_s", "seq"], time_chunk("epoch_s", CHUNK_SECONDS), hot_rows)
+    s = keyed_scan(timed, ko, rn=None, lag_cols=["epoch_s"], depth=1)
+    gap = F.col("epoch_s") - F.col("epoch_s__lag1")
+    return s.where(gap > F.lit(min_gap_seconds)).select(
+        "id",
+        F.timestamp_seconds("epoch_s__lag1").alias("pause_start"),
+        F.timestamp_seconds("epoch_s").alias("pause_end"),
+        gap.alias("pause_s"),
+    )

@@ -69,6 +69,11 @@ def session_proc_time(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.arrival_sessions(_readings(spark, folder), 600)
 
 
+def sensor_pause_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silence of more than 10 minutes in a sensor's event time, with its length."""
+    return sessions.pauses(_readings(spark, folder), 600)
+
+
 def tumble_count(spark: SparkSession, folder: str) -> DataFrame:
     """Complete blocks of ten arrivals per sensor with their temperature sums."""
     n = state.number_readings_with(_readings(spark, folder), ["temperature"])
@@ -352,6 +357,13 @@ FROM g GROUP BY id, sid
 SESSION_EVENT_TIME_SQL = _sessions_sql("epoch_s * 1000000", "sensor_readings WHERE epoch_s IS NOT NULL")
 SESSION_PROC_TIME_SQL = _sessions_sql("epoch_us(arrival_ts)", "sensor_readings")
 
+SENSOR_PAUSE_REPORT_SQL = """
+SELECT id, to_timestamp(prev) AS pause_start, to_timestamp(epoch_s) AS pause_end, epoch_s - prev AS pause_s
+FROM (SELECT id, epoch_s, lag(epoch_s) OVER (PARTITION BY id ORDER BY epoch_s, seq) AS prev
+      FROM sensor_readings WHERE epoch_s IS NOT NULL)
+WHERE epoch_s - prev > 600
+"""
+
 TUMBLE_COUNT_SQL = """
 WITH n AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM sensor_readings)
 SELECT id, (rn - 1) // 10 + 1 AS block_no, min(seq) AS first_seq, max(seq) AS last_seq, sum(temperature) AS sum_temp
