@@ -116,3 +116,9 @@ def test_rise_alerts_split(table):
 def test_pauses_split(table, con):
     p = sessions.pauses(table, 600, hot_rows=HOT)
     assert compare_with_sql(p, con, plans.SENSOR_PAUSE_REPORT_SQL) is None
+
+
+def test_spikes_split(table, con):
+    from thermoflow.operators.alerts import spikes
+
+    assert compare_with_sql(spikes(table, seq_ko(), 10.0), con, plans.READING_SPIKES_SQL) is None

@@ -108,3 +108,23 @@ def rise_alerts(
             "sensor %s: temperature kept rising for %d s", F.col(ko.keys[0]), F.lit(interval_s)
         ).alias("message"),
     )
+
+
+def spikes(df: DataFrame, ko: KeyedOrder, threshold: float = 10.0) -> DataFrame:
+    """Single-reading spikes: a reading more than ``threshold`` above both its previous and
+    next arrival of the same key, or below both. Null temperatures are skipped; NaN never
+    compares. Returns ``seq, id, prev_temp, temp, next_temp``.
+
+    The reading after a spike sees it as its first lag and the one before as its second,
+    so one forward scan with two lags finds every spike without looking ahead.
+    """
+    readings = df.where(F.col("temperature").isNotNull())
+    s = keyed_scan(readings, ko, rn=None, lag_cols=["temperature", "seq"], depth=2)
+    before, mid, after = F.col("temperature__lag2"), F.col("temperature__lag1"), F.col("temperature")
+    limit = F.lit(threshold)
+    up = (mid - before > limit) & (mid - after > limit)
+    down = (before - mid > limit) & (after - mid > limit)
+    hit = before.isNotNull() & _not_nan(before, mid, after) & (up | down)
+    return s.where(hit).select(
+        F.col("seq__lag1").alias("seq"), "id", before.alias("prev_temp"), mid.alias("temp"), after.alias("next_temp")
+    )

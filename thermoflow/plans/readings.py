@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.operators import changelog, frames, lateness, projections, sessions, state, windows
-from thermoflow.operators.alerts import jump_alerts, rise_alerts
+from thermoflow.operators.alerts import jump_alerts, rise_alerts, spikes
 from thermoflow.operators.ordering import sort_by_temperature
 from thermoflow.session import job_folder, materialize
 from thermoflow.sinks import files, topics
@@ -147,6 +147,11 @@ def jump_alert(spark: SparkSession, folder: str) -> DataFrame:
     return jump_alerts(_readings(spark, folder), frames.arrival_order(), 10.0)
 
 
+def reading_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings more than 10 degrees above, or below, both neighbouring arrivals."""
+    return spikes(_readings(spark, folder), frames.arrival_order(), 10.0)
+
+
 def rise_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Rises with no fall for 10 s of arrival time."""
     return rise_alerts(_readings(spark, folder), frames.arrival_order(), "arrival_ts", 10)
@@ -473,6 +478,20 @@ SELECT seq, id, prev_temp, temperature AS temp FROM (
 WHERE prev_temp IS NOT NULL AND NOT isnan(abs(temperature - prev_temp)) AND abs(temperature - prev_temp) > 10
 """
 
+# NaN is tested through the text of the value: DuckDB may fold isnan() on a column whose
+# Parquet statistics carry no NaN count.
+READING_SPIKES_SQL = """
+SELECT seq, id, prev_temp, temperature AS temp, next_temp FROM (
+  SELECT *, lag(temperature) OVER w AS prev_temp, lead(temperature) OVER w AS next_temp
+  FROM sensor_readings WHERE temperature IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY seq))
+WHERE prev_temp IS NOT NULL AND next_temp IS NOT NULL
+  AND lower(CAST(prev_temp AS VARCHAR)) NOT LIKE '%nan%'
+  AND lower(CAST(temperature AS VARCHAR)) NOT LIKE '%nan%'
+  AND lower(CAST(next_temp AS VARCHAR)) NOT LIKE '%nan%'
+  AND ((temperature - prev_temp > 10 AND temperature - next_temp > 10)
+    OR (prev_temp - temperature > 10 AND next_temp - temperature > 10))
+"""
+
 KEYED_VALUE_STATE_SQL = "SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq) AS n, seq FROM sensor_readings"
 
 KEYED_LIST_STATE_SQL = """
