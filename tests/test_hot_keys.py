@@ -122,3 +122,18 @@ def test_spikes_split(table, con):
     from thermoflow.operators.alerts import spikes
 
     assert compare_with_sql(spikes(table, seq_ko(), 10.0), con, plans.READING_SPIKES_SQL) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_list_operators_split(spark, data_root, scale):
+    from thermoflow.operators import ordering, roster
+    from thermoflow.plans import lists
+
+    folder = os.path.join(data_root, scale)
+    entries = spark.read.parquet(os.path.join(folder, "roster_entries.parquet"))
+    edits = spark.read.parquet(os.path.join(folder, "roster_edits.parquet"))
+    db = duckdb_views(folder)
+    assert compare_with_sql(ordering.reverse_lists(entries, hot_rows=20), db, lists.REVERSE_ROWS_SQL) is None
+    assert compare_with_sql(roster.union_sorted(entries, edits, hot_rows=20), db, lists.UNION_SORTED_SQL) is None
+    assert compare_with_sql(roster.append_rows(entries, edits, hot_rows=2), db, lists.APPEND_ROWS_SQL) is None
+    assert compare_with_sql(roster.delete_by_key(entries, edits, hot_rows=1), db, lists.DELETE_BY_KEY_SQL) is None
