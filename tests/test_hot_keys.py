@@ -125,10 +125,15 @@ def test_spikes_split(table, con):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_list_operators_split(spark, data_root, scale):
+def test_list_operators_split(spark, data_root, scale, monkeypatch):
     from thermoflow.operators import ordering, roster
     from thermoflow.plans import lists
 
+    # Narrow chunks so that every long list spans many of them.
+    monkeypatch.setattr(ordering, "POS_CHUNK", 16)
+    monkeypatch.setattr(roster, "ID_CHUNK", 64)
+    monkeypatch.setattr(roster, "EDIT_CHUNK", 8)
+
     folder = os.path.join(data_root, scale)
     entries = spark.read.parquet(os.path.join(folder, "roster_entries.parquet"))
     edits = spark.read.parquet(os.path.join(folder, "roster_edits.parquet"))
