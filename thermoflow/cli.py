@@ -137,9 +137,9 @@ def main(argv: list[str] | None = None) -> None:
         stream_main(argv[1:])
         return
     parser = argparse.ArgumentParser(prog="thermoflow")
-    parser.add_argument("job")
+    parser.add_argument("job", help="job name, for example daily_sensor_summary or topic_jump_alerts")
     parser.add_argument("--input", required=True, help="folder of Parquet tables")
-    parser.add_argument("--sink", default="parquet")
+    parser.add_argument("--sink", default="parquet", choices=["parquet", "csv", "kafka", "jdbc", "console"])
     parser.add_argument("--sink-option", action="append", help="KEY=VALUE")
     parser.add_argument("--sink-option-env", action="append", help="KEY=ENVIRONMENT_VARIABLE")
     parser.add_argument("--conf", action="append", help="Spark setting KEY=VALUE")
