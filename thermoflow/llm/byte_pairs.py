@@ -129,7 +129,7 @@ class BytePairs:
             [w for part in cut.split(t) for w in ([part] if part in self.specials else WORDS.findall(part))]
             if cut and cut.search(t) else WORDS.findall(t) for t in texts
         ]
-        if len(self.known) > 500_000:
+        if len(self.known) > 200_000:
             self.known = {}
         self.known.update({t: array("I", [i]).tobytes() for t, i in self.specials.items()})
         new = sorted(set(chain.from_iterable(words)) - self.known.keys(), key=len)

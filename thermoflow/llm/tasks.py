@@ -10,7 +10,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import SparkSession
 
 #: Texts are handled in portions of about this many characters, whatever the batch size.
-PORTION_CHARS = 4_000_000
+PORTION_CHARS = 1_000_000
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:

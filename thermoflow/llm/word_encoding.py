@@ -27,27 +27,36 @@ class WordEncoder:
 
     ``encode_words`` turns a list of strings into their ids as bytes. Texts that hold a
     string of ``whole`` (special tokens), a NUL or a long run of white space are not cut.
-    The cache starts afresh when it holds ``limit`` words, which bounds its memory.
+    When the cache holds ``limit`` words, those met in one portion only are forgotten, and
+    all if that is not enough; this bounds its memory.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], whole: list[str], limit: int = 500_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], whole: list[str], limit: int = 400_000):
         self.encode_words = encode_words
         self.uncut = re.compile("|".join([LONG_SPACE, "\0", *map(re.escape, whole)]))
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.met_once: set[str] = set()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [[t] if self.uncut.search(t) else cut_words(t) for t in texts]
         if len(self.known) > self.limit:
-            self.known = {}
-        new = list(set().union(*words) - self.known.keys())
-        for i in range(0, len(new), 50_000):
-            some = new[i : i + 50_000]
+            kept = {} if 2 * len(self.met_once) < self.limit else self.known
+            for word in self.met_once if kept else ():
+                del kept[word]
+            self.known, self.met_once = kept, set()
+        distinct = set().union(*words)
+        self.met_once -= distinct
+        new = [w for w in distinct if w not in self.known]
+        self.met_once.update(new)
+        for i in range(0, len(new), 10_000):
+            some = new[i : i + 10_000]
             self.known.update(zip(some, self.encode_words(some), strict=True))
         ids = [b"".join(map(self.known.__getitem__, w)) for w in words]
         for w in words:
-            if len(w) == 1:
-                self.known.pop(w[0], None)  # whole texts do not come back
+            if len(w) == 1 and w[0] in self.met_once:  # a whole text does not come back
+                del self.known[w[0]]
+                self.met_once.remove(w[0])
         return ids
 
 
