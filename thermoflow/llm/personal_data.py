@@ -177,7 +177,7 @@ def add_spans(texts: list[str], base: list[list[Span]], tagger: Tagger) -> list[
 
 
 def learn_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = 20_000,
-                        windows: int = 1500) -> Tagger | None:
+                        windows: int = 800) -> Tagger | None:
     """Train the tagger on windows around what the patterns find in about ``texts`` documents drawn by a
     hash of the id, at most ``windows`` of them; None where they find nothing."""
     total = documents.count()
