@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from thermoflow.llm import byte_pairs, packing, token_archive
 from thermoflow.llm.jobs import BYTE_BPE, WORD_BPE
 from thermoflow.llm.tasks import tokenizer_spec
+from thermoflow.llm.word_encoding import library_encoder
 from thermoflow.session import job_folder
 
 # Made-up texts with white space, special tokens, scripts and lengths that tokenizers treat differently.
@@ -143,6 +144,14 @@ def test_every_letter_splits_like_the_library():
     assert not wrong
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_words_encode_like_whole_texts(name):
+    letters = [chr(c) for c in range(1, 0x3400) if not 0xD800 <= c < 0xE000]
+    texts = [f"Ab{c}, {c}b{c}. X{c} {c}" for c in letters] + [" ".join(letters[i : i + 50]) for i in range(0, len(letters), 50)]
+    coded = [np.frombuffer(x, "<u4").tolist() for x in library_encoder(tokenizer_spec(name)).encode(texts)]
+    assert [t for t, ids, want in zip(texts, coded, library_ids(name, texts), strict=True) if ids != want] == []
+
+
 def test_empty_tables(spark, odd):
     none = odd.where("doc_id = -1")
     assert packing.pack(packing.token_pieces(none, tokenizer_spec(WORD_BPE))).count() == 0

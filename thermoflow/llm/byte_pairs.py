@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.tasks import once, portions, worker_state
-from thermoflow.llm.word_encoding import WordEncoder
+from thermoflow.llm.word_encoding import WordEncoder, byte_letters
 
 #: Unicode white space, and the split pattern of the vocabulary written with it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -31,13 +31,6 @@ NO_MERGE = np.iinfo(np.int32).max
 LONG_WORD = 256
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in vocabulary files, and the byte."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class BytePairs:
     """Encoder and decoder for the vocabulary and merges of a byte-level tokenizer file."""
 

@@ -25,10 +25,10 @@ from thermoflow.llm.tasks import once, partition_id, portions, worker_state
 from thermoflow.llm.word_encoding import library_encoder
 from thermoflow.session import materialize
 
-LANES = 512
+LANES = 1024
 SCALE_BITS = 20
 BLOCK_TOKENS = 1 << 20
-SECTION_TOKENS = 1 << 18
+SECTION_TOKENS = 1 << 19
 LOWEST = np.uint64(1 << 32)
 WORD = np.uint64(0xFFFFFFFF)
 BITS_32 = np.uint64(32)

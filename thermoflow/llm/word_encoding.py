@@ -17,6 +17,11 @@ from collections.abc import Callable
 LONG_SPACE = r"\s\s(?:\s|\Z)"
 
 
+def is_plain(letters: str) -> bool:
+    """Whether a string is one run of Latin letters that stay letters when normalized and lower-cased."""
+    return letters.isalpha() and max(letters) < "\u0250" and "\u0130" not in letters
+
+
 def cut_words(text: str) -> list[str]:
     """Cut before every space and line end; the pieces joined give the text back."""
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
@@ -31,13 +36,24 @@ class WordEncoder:
     all if that is not enough; this bounds its memory.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], whole: list[str], limit: int = 400_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], whole: list[str], limit: int = 1_000_000):
         self.encode_words = encode_words
         self.uncut = re.compile("|".join([LONG_SPACE, "\0", *map(re.escape, whole)]))
         self.limit = limit
         self.known: dict[str, bytes] = {}
         self.met_once: set[str] = set()
 
+    def learn(self, words: list[str]) -> None:
+        """Encode new words. A Latin letter never merges with the full stop or comma after it, so "word," reuses "word"."""
+        ended = [w for w in words if w[-1:] in (".", ",") and is_plain(w[-2:-1])]
+        stems = {w[:-1] for w in ended} | {".", ","}
+        missing = [w for w in {*words, *stems}.difference(ended) if w not in self.known]
+        self.met_once.update(missing)
+        for i in range(0, len(missing), 10_000):
+            some = missing[i : i + 10_000]
+            self.known.update(zip(some, self.encode_words(some), strict=True))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [[t] if self.uncut.search(t) else cut_words(t) for t in texts]
         if len(self.known) > self.limit:
@@ -49,9 +65,7 @@ class WordEncoder:
         self.met_once -= distinct
         new = [w for w in distinct if w not in self.known]
         self.met_once.update(new)
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            self.known.update(zip(some, self.encode_words(some), strict=True))
+        self.learn(new)
         ids = [b"".join(map(self.known.__getitem__, w)) for w in words]
         for w in words:
             if len(w) == 1 and w[0] in self.met_once:  # a whole text does not come back
@@ -60,16 +74,40 @@ class WordEncoder:
         return ids
 
 
+def byte_letters() -> dict[str, int]:
+    """The printable letter that stands for each byte in byte-level vocabularies, and the byte."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 def library_encoder(spec: str) -> WordEncoder:
-    """An encoder over the tokenizers library, without its added special tokens, truncation and padding."""
+    """An encoder over a byte-level BPE of the tokenizers library, without added special tokens, truncation and padding.
+
+    A run of Latin letters is one word to the split pattern, so it goes straight to the
+    library's BPE model, which saves most of the time a short text takes.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    told, model, normalizer = json.loads(spec), tokenizer.model, tokenizer.normalizer
+    keeps_space = told["pre_tokenizer"]["type"] == "ByteLevel"
+    letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def encode_words(words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    return WordEncoder(encode_words, [t["content"] for t in json.loads(spec)["added_tokens"]])
+        known = {}
+        for word in words:
+            if word and is_plain(word[word[0] == " " :]):
+                text = word if keeps_space else word.lstrip(" ")
+                text = normalizer.normalize_str(text) if normalizer else text
+                tokens = model.tokenize(text.encode().decode("latin-1").translate(letters))
+                known[word] = array("I", [t.id for t in tokens]).tobytes()
+        others = [w for w in words if w not in known]
+        for word, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[word] = array("I", found.ids).tobytes()
+        return [known[w] for w in words]
+
+    return WordEncoder(encode_words, [t["content"] for t in told["added_tokens"]])
