@@ -154,8 +154,6 @@ def test_keyed_last_temperatures_survive_restart(spark, tmp_path, readings):
     run_in_two_halves(spark, tmp_path, readings, lambda s: jobs.keyed_last_temperatures(s, sink, ckpt, available_now=True))
     got = jobs.read_latest(spark, sink, "id string, last_temps array<double>, last_seq long")
     want = state.last_temperatures(readings, 5)
-    # The stream form carries NaN temperatures as null (pandas holds both as NaN).
-    want = want.withColumn("last_temps", F.transform("last_temps", lambda t: F.when(~F.isnan(t), t)))
     got = got.select("id", "last_temps", "last_seq")
     assert compare_rows(got.collect(), got.columns, want.collect(), want.columns) is None
 

@@ -14,7 +14,9 @@ with the same checkpoint they resume after the last finished batch.
 ``--input`` is a folder of Parquet tables. ``--sink`` is one of ``parquet`` (default;
 ``path=``), ``csv`` (``path=``), ``kafka`` (``kafka.bootstrap.servers=``, ``topic=``, any
 ``kafka.*`` security settings), ``jdbc`` (``url=``, ``dbtable=``, ``user=``, ``password=``,
-``driver=``, ``keys=``) or ``console``. Credentials can also come from environment
+``driver=``, ``keys=``; the table of ``file_counts_to_relational`` is created if absent),
+``search`` (``index=``, ``client=module:callable``, ``id=``: one document per row, replaced
+by its id) or ``console``. Credentials can also come from environment
 variables named in ``--sink-option-env KEY=ENV_NAME``, so they stay off the command line.
 """
 
@@ -25,11 +27,12 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermoflow.plans import lists, readings, streams, topic
 from thermoflow.streaming import jobs as stream_jobs
 from thermoflow.sinks import files
-from thermoflow.sinks import relational
+from thermoflow.sinks import relational, search
 from thermoflow.sinks import topics as topic_sink
 
 MODULES = (readings, topic, lists, streams)
@@ -38,7 +41,7 @@ MODULES = (readings, topic, lists, streams)
 def find_job(name: str):
     for module in MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
+        if callable(job) and job.__module__ == module.__name__ and not name.startswith("_"):
             return job
     raise SystemExit(f"unknown job: {name}")
 
@@ -64,7 +67,10 @@ def write(result: DataFrame, sink: str, options: dict[str, str]) -> None:
         keys = options.get("keys", "id").split(",")
         update = [c for c in result.columns if c not in keys]
         relational.jdbc_upsert(result, options["url"], options["dbtable"], keys, update, props,
-                               create_sql=options.get("create_sql"), dialect=options.get("dialect", "merge"))
+                               create_sql=options.get("create_sql", relational.default_table(result, options["dbtable"])), dialect=options.get("dialect", "merge"))
+    elif sink == "search":
+        key = F.col(options.get("id", "id")).cast("string")
+        search.bulk_index(search.documents(result, key, result.columns), options["index"], _client_factory(options))
     elif sink == "console":
         result.show(int(options.get("rows", "20")), truncate=False)
     else:
@@ -139,7 +145,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="thermoflow")
     parser.add_argument("job", help="job name, for example daily_sensor_summary or topic_jump_alerts")
     parser.add_argument("--input", required=True, help="folder of Parquet tables")
-    parser.add_argument("--sink", default="parquet", choices=["parquet", "csv", "kafka", "jdbc", "console"])
+    parser.add_argument("--sink", default="parquet", choices=["parquet", "csv", "kafka", "jdbc", "search", "console"])
     parser.add_argument("--sink-option", action="append", help="KEY=VALUE")
     parser.add_argument("--sink-option-env", action="append", help="KEY=ENVIRONMENT_VARIABLE")
     parser.add_argument("--conf", action="append", help="Spark setting KEY=VALUE")

@@ -59,7 +59,9 @@ def split_fields(text: Column | str) -> Column:
 
 
 # One CSV field: wholly enclosed in double quotes (a doubled quote inside), or no comma.
-_CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the matcher from nesting once per character of a long field.
+_CSV_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_CSV_FIELD = rf"({_CSV_QUOTED}|[^,]*+)"
 _CSV_THREE = rf"^{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}\z"
 
 
@@ -73,7 +75,7 @@ def csv_fields(text: Column | str) -> Column:
     fields = [F.regexp_extract(t, _CSV_THREE, i) for i in (1, 2, 3)]
     unquoted = [
         F.when(
-            f.rlike(r'^"(?:[^"]|"")*"\z'),
+            f.rlike(rf"^{_CSV_QUOTED}\z"),
             F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f)
         for f in fields
@@ -87,7 +89,8 @@ def java_double_text(value: Column | str) -> Column:
     (``1.0E7``, ``1.5E-4``); ``NaN``, ``Infinity`` and ``-Infinity`` spelled out.
 
     Spark's own cast already writes this form except for magnitudes in [1e-4, 1e-3),
-    which it writes plainly; those are rewritten into exponent form here.
+    which it writes plainly, and for large ones where it may write more digits than needed
+    (``8.409999999999999E21``); both are rewritten here.
     """
     v = _col(value)
     text = v.cast("string")
@@ -105,4 +108,14 @@ def java_double_text(value: Column | str) -> Column:
         F.lit("E-"),
         (F.length(zeros) + 1).cast("string"),
     )
-    return F.when(small_plain, scientific).otherwise(text)
+    return F.when(small_plain, scientific).when(text.rlike(r"^-?[0-9]\.[0-9]{14,}E"), _shortest(v, text)).otherwise(text)
+
+
+def _shortest(value: Column, text: Column) -> Column:
+    """Exponent form with the fewest of 15, 16 or all digits that convert back to the value."""
+
+    def with_digits(n: int) -> Column:
+        written = F.format_string(f"%.{n - 1}E", value)
+        return F.regexp_replace(F.regexp_replace(written, r"(\.[0-9]+?)0*E", "$1E"), r"E\+?(-?)0*([0-9]+)\z", "E$1$2")
+
+    return F.coalesce(*[F.when(with_digits(n).cast("double") == value, with_digits(n)) for n in (15, 16)], text)

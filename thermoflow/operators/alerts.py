@@ -27,7 +27,7 @@ def jump_alerts(df: DataFrame, ko: KeyedOrder, threshold: float = 10.0, keep: Se
     Rows with a null temperature are skipped and do not become anyone's previous row.
     Returns ``*keep, id, prev_temp, temp``.
     """
-    readings = df.where(F.col("temperature").isNotNull())
+    readings = df.where(F.col("temperature").isNotNull()).dropDuplicates(["seq"])
     s = keyed_scan(readings, ko, rn=None, lag_cols=["temperature"], depth=1)
     prev, cur = F.col("temperature__lag1"), F.col("temperature")
     diff = F.abs(cur - prev)
@@ -58,7 +58,7 @@ def rise_alerts(
     strict rises between two falls, which a bounded temperature range keeps short.
     """
     gap = interval_s * 1_000_000
-    readings = df.where(F.col("temperature").isNotNull())
+    readings = df.where(F.col("temperature").isNotNull()).dropDuplicates(["seq"])
     s = keyed_scan(readings, ko, rn=None, lag_cols=["temperature"], depth=1)
     prev = F.coalesce(F.col("temperature__lag1"), F.lit(initial))
     cur = F.col("temperature")
@@ -112,13 +112,13 @@ def rise_alerts(
 
 def spikes(df: DataFrame, ko: KeyedOrder, threshold: float = 10.0) -> DataFrame:
     """Single-reading spikes: a reading more than ``threshold`` above both its previous and
-    next arrival of the same key, or below both. Null temperatures are skipped; NaN never
-    compares. Returns ``seq, id, prev_temp, temp, next_temp``.
+    next arrival of the same key, or below both. Rows sharing a ``seq`` are one arrival,
+    null temperatures are skipped, and NaN never compares. Returns ``seq, id, prev_temp, temp, next_temp``.
 
     The reading after a spike sees it as its first lag and the one before as its second,
     so one forward scan with two lags finds every spike without looking ahead.
     """
-    readings = df.where(F.col("temperature").isNotNull())
+    readings = df.where(F.col("temperature").isNotNull()).dropDuplicates(["seq"])
     s = keyed_scan(readings, ko, rn=None, lag_cols=["temperature", "seq"], depth=2)
     before, mid, after = F.col("temperature__lag2"), F.col("temperature__lag1"), F.col("temperature")
     limit = F.lit(threshold)

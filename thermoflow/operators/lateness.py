@@ -42,6 +42,15 @@ def with_watermark_by_arrival(
     return hi.withColumn(out, F.col("__hi") - F.lit(delay_s)).drop("__hi")
 
 
+#: Epoch seconds whose whole 10-second windows and latenesses fit a timestamp's 64-bit microseconds.
+LAST_EPOCH = 9_223_372_036_000
+
+
+def fits_timestamp(epoch: Column | str) -> Column:
+    """Whether epoch seconds can be a timestamp. A device may send any 64-bit number."""
+    return (F.col(epoch) if isinstance(epoch, str) else epoch).between(-LAST_EPOCH, LAST_EPOCH)
+
+
 def window_end_epoch(epoch: Column | str, size_s: int) -> Column:
     """End, in epoch seconds, of the epoch-aligned window ``[start, start + size)`` holding ``epoch``."""
     e = F.col(epoch) if isinstance(epoch, str) else epoch

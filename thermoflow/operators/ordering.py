@@ -8,6 +8,7 @@ per partition), so no step ever numbers rows in a single task.
 from __future__ import annotations
 
 from collections import OrderedDict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -73,49 +74,60 @@ def reverse_lists(entries: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame
     return r.select("list_id", "rev_pos", "pos", "hero_id", "hero_name")
 
 
-def nth_from_end(entries: DataFrame, n: int = 3, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """The row of each list with exactly ``n - 1`` rows after it; shorter lists give none."""
+def nth_from_end(entries: DataFrame, n: int = 3) -> DataFrame:
+    """The row of each list with exactly ``n - 1`` rows after it; shorter lists give none.
+
+    Spark keeps only the last ``n`` rows of each list per task before the shuffle.
+    """
     if n < 1:
         raise ValueError("n counts from 1")
-    return reverse_lists(entries, hot_rows).where(F.col("rev_pos") == n).select("list_id", "pos", "hero_id", "hero_name")
+    back = F.row_number().over(Window.partitionBy("list_id").orderBy(F.desc("pos")))
+    last = entries.withColumn("__back", back).where(F.col("__back") <= n)
+    return last.where(F.col("__back") == n).select("list_id", "pos", "hero_id", "hero_name")
 
 
 LRU_SCHEMA = "cache_id long, cache_key int, cache_value int, recency int"
 
 
-def _replay_lru(capacity: int):
-    def replay(log: pd.DataFrame) -> pd.DataFrame:
-        log = log.sort_values("seq", kind="stable")
-        cache: OrderedDict[int, int] = OrderedDict()
-        for op, key, value in zip(log["op"].to_numpy(), log["cache_key"].to_numpy(), log["cache_value"].to_numpy()):
-            if op == "put":
-                cache[key] = value
-                cache.move_to_end(key)
-                if len(cache) > capacity:
-                    cache.popitem(last=False)
-            elif key in cache:
-                cache.move_to_end(key)
-        held = list(cache.items())[::-1]
-        return pd.DataFrame(
-            {
-                "cache_id": pd.Series([log["cache_id"].iloc[0]] * len(held), dtype="int64"),
-                "cache_key": pd.Series([k for k, _ in held], dtype="int32"),
-                "cache_value": pd.Series([v for _, v in held], dtype="Int32"),
-                "recency": pd.Series(range(1, len(held) + 1), dtype="int32"),
-            }
-        )
-
-    return replay
-
-
 def lru_contents(log: DataFrame, capacity: int = 16) -> DataFrame:
     """Contents of each least-recently-used cache after replaying its access log in ``seq``
     order: ``cache_id, cache_key, cache_value, recency`` (1 = most recent).
 
     A put stores and refreshes its key and evicts the least recent key beyond
     ``capacity``; a get refreshes a held key and is ignored otherwise. Whether a get hits
-    depends on every access before it, so each cache's log is replayed in one pandas task
-    (a dictionary kept in recency order); caches replay in parallel.
+    depends on every access before it, so a cache's log is replayed in order by one task,
+    which streams the sorted rows and holds only the ``capacity`` entries of one cache.
     """
-    cols = log.select("cache_id", "seq", "op", "cache_key", "cache_value")
-    return cols.groupBy("cache_id").applyInPandas(_replay_lru(capacity), LRU_SCHEMA)
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cache: OrderedDict[int, int | None] = OrderedDict()
+        current = None
+
+        def contents() -> pd.DataFrame:
+            held = list(cache.items())[::-1]
+            return pd.DataFrame({
+                "cache_id": pd.Series([current] * len(held), dtype="int64"),
+                "cache_key": pd.Series([k for k, _ in held], dtype="int32"),
+                "cache_value": pd.Series([v for _, v in held], dtype="Int32"),
+                "recency": pd.Series(range(1, len(held) + 1), dtype="int32"),
+            })
+
+        for log in batches:
+            values = log["cache_value"].astype("Int32")
+            for cache_id, op, key, value in zip(log["cache_id"].tolist(), log["op"].tolist(), log["cache_key"].tolist(), values):
+                if cache_id != current:
+                    if cache:
+                        yield contents()
+                    current, cache = cache_id, OrderedDict()
+                if op == "put":
+                    cache[key] = value
+                    cache.move_to_end(key)
+                    if len(cache) > capacity:
+                        cache.popitem(last=False)
+                elif key in cache:
+                    cache.move_to_end(key)
+        if cache:
+            yield contents()
+
+    ordered = log.select("cache_id", "seq", "op", "cache_key", "cache_value").repartition("cache_id").sortWithinPartitions("cache_id", "seq")
+    return ordered.mapInPandas(replay, LRU_SCHEMA)

@@ -6,11 +6,11 @@ for a whole table at once and run on ``keyed_scan`` instead of one task per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoflow.operators.frames import SEQ_CHUNK, arrival_order
-from thermoflow.operators.keyed_order import HOT_KEY_ROWS, KeyedOrder, Running, keyed_scan, value_chunk
+from thermoflow.operators.frames import arrival_order
+from thermoflow.operators.keyed_order import HOT_KEY_ROWS, KeyedOrder, Running, keyed_scan
 from thermoflow.operators.lateness import with_watermark_by_seq
 from thermoflow.session import materialize
 
@@ -25,12 +25,12 @@ def number_readings_with(readings: DataFrame, extra: list[str], hot_rows: int =
     return keyed_scan(readings.select("id", "seq", *extra), arrival_order(hot_rows), rn="n")
 
 
-def last_temperatures(readings: DataFrame, n: int = 5, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def last_temperatures(readings: DataFrame, n: int = 5) -> DataFrame:
     """``id, last_temps, last_seq``: the temperatures of each sensor's last ``n`` arrivals,
     oldest first, nulls and NaN kept."""
-    newest_first = KeyedOrder(["id"], [F.desc("seq")], -value_chunk("seq", SEQ_CHUNK), hot_rows)
-    back = keyed_scan(readings.select("id", "seq", "temperature"), newest_first, rn="back")
-    tail = back.where(F.col("back") <= n)
+    # Spark drops all but the last n rows of each task before the shuffle, so hot sensors need no split.
+    newest_first = Window.partitionBy("id").orderBy(F.desc("seq"))
+    tail = readings.select("id", "seq", "temperature", F.row_number().over(newest_first).alias("back")).where(F.col("back") <= n)
     g = tail.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct(F.col("back"), F.col("temperature"))), asc=False).alias("__l"),
         F.max("seq").alias("last_seq"),

@@ -483,7 +483,8 @@ WHERE prev_temp IS NOT NULL AND NOT isnan(abs(temperature - prev_temp)) AND abs(
 READING_SPIKES_SQL = """
 SELECT seq, id, prev_temp, temperature AS temp, next_temp FROM (
   SELECT *, lag(temperature) OVER w AS prev_temp, lead(temperature) OVER w AS next_temp
-  FROM sensor_readings WHERE temperature IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY seq))
+  FROM (SELECT DISTINCT seq, id, temperature FROM sensor_readings WHERE temperature IS NOT NULL)
+  WINDOW w AS (PARTITION BY id ORDER BY seq))
 WHERE prev_temp IS NOT NULL AND next_temp IS NOT NULL
   AND lower(CAST(prev_temp AS VARCHAR)) NOT LIKE '%nan%'
   AND lower(CAST(temperature AS VARCHAR)) NOT LIKE '%nan%'

@@ -2,7 +2,8 @@
 
 Each run gets fresh sink and checkpoint folders under the session's shared checkpoint
 root; calling the job functions in ``thermoflow.streaming.jobs`` with the same folders
-again resumes from the checkpoint instead.
+again resumes from the checkpoint instead. A job returns once its query has ended, however
+long that takes; a query that fails raises its error.
 """
 
 from __future__ import annotations
@@ -13,28 +14,17 @@ from thermoflow.session import job_folder
 from thermoflow.sources.tables import MESSAGES, READINGS, stream_table, table_path
 from thermoflow.streaming import jobs
 
-WAIT_SECONDS = 600
-
-
-def _finish(query) -> None:
-    query.awaitTermination(WAIT_SECONDS)
-    if query.isActive:
-        query.stop()
-    if query.exception():
-        raise query.exception()
-
-
 def ingest_topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw messages into the typed reading table, quarantining bad ones."""
     base = job_folder(spark, "ingest_topic_to_table")
-    source = stream_table(spark, table_path(folder, MESSAGES), max_files_per_trigger=1)
-    _finish(jobs.ingest_messages(source, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", True))
+    source = stream_table(spark, table_path(folder, MESSAGES))
+    jobs.ingest_messages(source, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", True).awaitTermination()
     return jobs.read_ingested(spark, f"{base}/table")
 
 
 def restartable_sensor_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per sensor as a checkpointed stream with an idempotent keyed sink."""
     base = job_folder(spark, "restartable_sensor_counts")
-    source = stream_table(spark, table_path(folder, READINGS), max_files_per_trigger=1)
-    _finish(jobs.running_counts(source, f"{base}/sink", f"{base}/checkpoint", available_now=True))
+    source = stream_table(spark, table_path(folder, READINGS))
+    jobs.running_counts(source, f"{base}/sink", f"{base}/checkpoint", available_now=True).awaitTermination()
     return jobs.read_counts(spark, f"{base}/sink")

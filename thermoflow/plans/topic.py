@@ -115,16 +115,26 @@ def line_rise_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return rise_alerts(_parsed(spark, folder, trimmed=True, passes=4), arrival_order(), "timestamp", 10)
 
 
+def unusable_event_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Side output of the event-time jobs: parsed readings whose epoch no timestamp can hold."""
+    return _parsed(spark, folder).where(~lateness.fits_timestamp("epoch_s"))
+
+
+def _timed(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed readings with a usable event time; the others do not move the watermark."""
+    return _parsed(spark, folder).where(lateness.fits_timestamp("epoch_s"))
+
+
 def topic_window_max_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Every firing of 10-second window maxima under a 3 s watermark and 60 s lateness."""
-    marked = materialize(lateness.with_watermark_by_arrival(_parsed(spark, folder), 3, ARRIVAL, "timestamp"))
+    marked = materialize(lateness.with_watermark_by_arrival(_timed(spark, folder), 3, ARRIVAL, "timestamp"))
     f = lateness.window_firings(marked, ARRIVAL, 10, 60)
     return f.select("id", "window_start", "window_end", "firing", "out_epoch", "max_temp")
 
 
 def file_moving_avg_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per kept line, count and mean of the sensor's last three readings by event time."""
-    marked = lateness.with_watermark_by_arrival(_parsed(spark, folder), 500, ARRIVAL, "timestamp")
+    marked = lateness.with_watermark_by_arrival(_timed(spark, folder), 500, ARRIVAL, "timestamp")
     kept = materialize(marked.where(F.col("wm").isNull() | (F.col("epoch_s") >= F.col("wm"))).drop("wm"))
     ko = KeyedOrder(["id"], ["epoch_s", *ARRIVAL], frames.time_chunk("epoch_s", frames.EVENT_CHUNK_SECONDS))
     f = frames.rows_frame(kept, ko, 2)

@@ -57,6 +57,11 @@ def mysql_upsert_statement(target: str, staging: str, update: Sequence[str], ins
 COUNTS_DDL = "CREATE TABLE IF NOT EXISTS {table} (id VARCHAR(20) NOT NULL, cnt BIGINT NOT NULL, PRIMARY KEY (id))"
 
 
+def default_table(batch: DataFrame, table: str) -> str | None:
+    """The statement that creates an absent target for counts per sensor; None for other results."""
+    return COUNTS_DDL.format(table=table) if batch.columns == ["id", "cnt"] else None
+
+
 def jdbc_upsert(
     batch: DataFrame,
     url: str,

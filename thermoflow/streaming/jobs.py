@@ -196,9 +196,13 @@ def keyed_last_temperatures(
     rebuilds the same version.
     """
     use_rocksdb_state(readings.sparkSession)
-    lists_ = readings.select("id", "seq", "temperature").groupBy("id").transformWithStateInPandas(
-        processors.LastTemperatures(size), "id string, last_temps array<double>, last_seq long", "append", "None"
+    flagged = readings.select("id", "seq", "temperature", F.col("temperature").isNull().alias("temp_null"))
+    held = flagged.groupBy("id").transformWithStateInPandas(
+        processors.LastTemperatures(size), "id string, last_temps array<double>, missing array<boolean>, last_seq long",
+        "append", "None",
     )
+    temps = F.zip_with("last_temps", "missing", lambda t, m: F.when(~m, F.coalesce(t, F.lit(float("nan")))))
+    lists_ = held.select("id", temps.alias("last_temps"), "last_seq")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -223,7 +227,8 @@ def keyed_jump_alerts(
 ) -> StreamingQuery:
     """Jump alerts with the previous temperature per key kept in value state."""
     use_rocksdb_state(readings.sparkSession)
-    alerts = readings.select("id", "seq", "temperature").groupBy("id").transformWithStateInPandas(
+    present = readings.where(F.col("temperature").isNotNull())
+    alerts = present.select("id", "seq", "temperature").groupBy("id").transformWithStateInPandas(
         processors.JumpAlerts(threshold), "seq long, id string, prev_temp double, temp double", "append", "None"
     )
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", sink)

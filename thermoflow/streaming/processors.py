@@ -49,27 +49,29 @@ class NumberReadings(StatefulProcessor):
 class LastTemperatures(StatefulProcessor):
     """Keeps the temperatures of each key's last ``size`` arrivals as list state.
 
-    Input needs ``seq`` and ``temperature``; emits the key's current list after every
-    batch that touched it: ``id string, last_temps array<double>, last_seq long``.
-    (pandas carries a missing temperature as NaN, so the stream form reports both
-    missing and NaN temperatures as null; the batch form keeps them apart.)
+    Input needs ``seq``, ``temperature`` and ``temp_null`` (pandas carries a missing
+    temperature as NaN, so the flag tells them apart); emits the key's current list after
+    every batch that touched it: ``id string, last_temps array<double>, missing
+    array<boolean>, last_seq long``.
     """
 
     def __init__(self, size: int = 5):
         self.size = size
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.temps = handle.getListState("temps", "seq long, temperature double")
+        self.temps = handle.getListState("temps", "seq long, temperature double, missing boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _batch(rows)
         if batch.empty:
             return
         held = [tuple(x) for x in self.temps.get()] if self.temps.exists() else []
-        held += [(int(s), None if pd.isna(t) else float(t)) for s, t in zip(batch["seq"], batch["temperature"])]
+        held += [(int(s), 0.0 if m else float(t), bool(m))
+                 for s, t, m in zip(batch["seq"], batch["temperature"], batch["temp_null"])]
         held = held[-self.size:]
         self.temps.put(held)
-        yield pd.DataFrame({"id": [key[0]], "last_temps": [[t for _, t in held]], "last_seq": [held[-1][0]]})
+        yield pd.DataFrame({"id": [key[0]], "last_temps": [[t for _, t, _ in held]],
+                            "missing": [[m for _, _, m in held]], "last_seq": [held[-1][0]]})
 
     def close(self) -> None:
         pass
@@ -79,6 +81,7 @@ class JumpAlerts(StatefulProcessor):
     """Alerts when a reading differs from the key's previous one by more than a threshold.
 
     Output: ``seq long, id string, prev_temp double, temp double``; state: last temperature.
+    Missing temperatures must be left out before; NaN counts as a reading that never alerts.
     """
 
     def __init__(self, threshold: float = 10.0):
@@ -91,7 +94,6 @@ class JumpAlerts(StatefulProcessor):
         batch = _batch(rows)
         if batch.empty:
             return
-        batch = batch[batch["temperature"].notna()]
         prev = self.last.get()[0] if self.last.exists() else None
         out = []
         for seq, t in zip(batch["seq"], batch["temperature"]):
@@ -316,7 +318,7 @@ class LateWindows(StatefulProcessor):
                 w = (*w[:6], 1)
                 self.windows.updateValue((start,), w)
                 yield self._emit([self._row(key, start, w)])
-            return
+        # The timer that closes this window also frees the one whose lateness ends now.
         start = end - self.lateness - self.size
         if self.windows.containsKey((start,)):
             self.windows.removeKey((start,))
