@@ -40,6 +40,7 @@ CASES = [
     (readings.stream_late_window_avg, readings.STREAM_LATE_WINDOW_AVG_SQL),
     (readings.jump_alert, readings.JUMP_ALERT_SQL),
     (readings.reading_spikes, readings.READING_SPIKES_SQL),
+    (readings.redelivery_dedup, readings.REDELIVERY_DEDUP_SQL),
     (readings.keyed_value_state, readings.KEYED_VALUE_STATE_SQL),
     (readings.keyed_list_state, readings.KEYED_LIST_STATE_SQL),
     (readings.keyed_event_timer, readings.KEYED_EVENT_TIMER_SQL),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,16 @@ def tag_by_threshold(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
     t = F.col("temperature")
     tag = F.when(t.isNull() | F.isnan(t), F.lit(INVALID)).when(t > F.lit(threshold), F.lit(HIGH)).otherwise(F.lit(MAIN))
     return readings.select("seq", "id", "temperature", tag.alias("tag"))
+
+
+def without_redeliveries(readings: DataFrame, delay_s: int = 7200) -> DataFrame:
+    """Readings that are no resend: none of the same id, event time and temperature arrived
+    at most ``delay_s`` before. Rows sharing a ``seq`` are one arrival; a reading without
+    event time always stays; NaN equals NaN and null equals null."""
+    arrivals = readings.dropDuplicates(["seq"])
+    # A reading without event time is compared with itself only.
+    alone = F.when(F.col("epoch_s").isNull(), F.col("seq"))
+    same = Window.partitionBy("id", "epoch_s", "temperature", alone).orderBy("arrival_ts", "seq")
+    before = arrivals.withColumn("__before", F.lag("arrival_ts").over(same))
+    resent = F.col("arrival_ts") <= F.col("__before") + F.make_dt_interval(secs=F.lit(delay_s))
+    return before.where(~F.coalesce(resent, F.lit(False))).drop("__before")

@@ -243,6 +243,12 @@ def project_columns(spark: SparkSession, folder: str) -> DataFrame:
     return projections.project_columns(_readings(spark, folder))
 
 
+def redelivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings without those that arrived again within two hours, so that resends do not inflate counts."""
+    columns = ["id", "epoch_s", "temperature", "seq", "arrival_ts"]
+    return projections.without_redeliveries(_readings(spark, folder).select(*columns))
+
+
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
     return projections.filter_equals(_readings(spark, folder), "tx000001")
 
@@ -480,6 +486,14 @@ WHERE prev_temp IS NOT NULL AND NOT isnan(abs(temperature - prev_temp)) AND abs(
 
 # NaN is tested through the text of the value: DuckDB may fold isnan() on a column whose
 # Parquet statistics carry no NaN count.
+REDELIVERY_DEDUP_SQL = """
+WITH arrivals AS (SELECT DISTINCT id, epoch_s, temperature, seq, arrival_ts FROM sensor_readings)
+SELECT * FROM arrivals a WHERE NOT EXISTS (
+  SELECT 1 FROM arrivals b WHERE b.id = a.id AND b.epoch_s = a.epoch_s
+    AND b.temperature IS NOT DISTINCT FROM a.temperature
+    AND (b.arrival_ts, b.seq) < (a.arrival_ts, a.seq) AND b.arrival_ts >= a.arrival_ts - INTERVAL 2 HOUR)
+"""
+
 READING_SPIKES_SQL = """
 SELECT seq, id, prev_temp, temperature AS temp, next_temp FROM (
   SELECT *, lag(temperature) OVER w AS prev_temp, lead(temperature) OVER w AS next_temp
