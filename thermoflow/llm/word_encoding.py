@@ -10,11 +10,14 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable
 
+import numpy as np
+
 #: Three white-space characters in a row, or two at the end, form tokens across our cuts.
-LONG_SPACE = r"\s\s(?:\s|\Z)"
+LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
+#: Words that the BPE model gets at a time; its time for a run grows faster than the run.
+RUN_WORDS = 16
 
 
 def is_plain(letters: str) -> bool:
@@ -38,7 +41,7 @@ class WordEncoder:
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], whole: list[str], limit: int = 1_000_000):
         self.encode_words = encode_words
-        self.uncut = re.compile("|".join([LONG_SPACE, "\0", *map(re.escape, whole)]))
+        self.whole = ["\0", *whole]
         self.limit = limit
         self.known: dict[str, bytes] = {}
         self.met_once: set[str] = set()
@@ -54,8 +57,11 @@ class WordEncoder:
             self.known.update(zip(some, self.encode_words(some), strict=True))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
 
+    def can_cut(self, text: str) -> bool:
+        return not (any(w in text for w in self.whole) or LONG_SPACE.search(text))
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [[t] if self.uncut.search(t) else cut_words(t) for t in texts]
+        words = [cut_words(t) if self.can_cut(t) else [t] for t in texts]
         if len(self.known) > self.limit:
             kept = {} if 2 * len(self.met_once) < self.limit else self.known
             for word in self.met_once if kept else ():
@@ -84,8 +90,10 @@ def byte_letters() -> dict[str, int]:
 def library_encoder(spec: str) -> WordEncoder:
     """An encoder over a byte-level BPE of the tokenizers library, without added special tokens, truncation and padding.
 
-    A run of Latin letters is one word to the split pattern, so it goes straight to the
-    library's BPE model, which saves most of the time a short text takes.
+    New runs of Latin letters are encoded several at a time, which saves most of the time
+    that single words take. Their ids are told apart by the mark that the vocabulary puts
+    at the start (a space) or end of each word. Where spaces start words, no merge joins
+    two of them, and the library's BPE model alone gives the ids.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -93,21 +101,35 @@ def library_encoder(spec: str) -> WordEncoder:
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    told, model, normalizer = json.loads(spec), tokenizer.model, tokenizer.normalizer
-    keeps_space = told["pre_tokenizer"]["type"] == "ByteLevel"
+    told = json.loads(spec)
+    suffix = told["model"].get("end_of_word_suffix")
+    space = next(letter for letter, byte in byte_letters().items() if byte == ord(" "))
+    vocabulary = tokenizer.get_vocab()
+    marked = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    marked[[i for token, i in vocabulary.items() if (token.endswith(suffix) if suffix else token.startswith(space))]] = True
+
     letters = {byte: letter for letter, byte in byte_letters().items()}
 
+    def encode_all(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_plain(words: list[str]) -> np.ndarray:
+        if suffix or tokenizer.normalizer:
+            return encode_all(["".join(words)])[0]
+        runs = ("".join(words[i : i + RUN_WORDS]) for i in range(0, len(words), RUN_WORDS))
+        tokens = (tokenizer.model.tokenize(r.encode().decode("latin-1").translate(letters)) for r in runs)
+        return np.array([t.id for some in tokens for t in some], dtype="<u4")
+
     def encode_words(words: list[str]) -> list[bytes]:
-        known = {}
-        for word in words:
-            if word and is_plain(word[word[0] == " " :]):
-                text = word if keeps_space else word.lstrip(" ")
-                text = normalizer.normalize_str(text) if normalizer else text
-                tokens = model.tokenize(text.encode().decode("latin-1").translate(letters))
-                known[word] = array("I", [t.id for t in tokens]).tobytes()
+        plain = [w for w in words if w[:1] == " " and is_plain(w[1:])]
+        ids = encode_plain(plain)
+        marks = np.flatnonzero(marked[ids])
+        bounds = [0, *(marks + 1).tolist()] if suffix else [*marks.tolist(), len(ids)]
+        packed, known = ids.tobytes(), {}
+        if len(bounds) == len(plain) + 1:
+            known = {w: packed[4 * a : 4 * b] for w, a, b in zip(plain, bounds, bounds[1:], strict=False)}
         others = [w for w in words if w not in known]
-        for word, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            known[word] = array("I", found.ids).tobytes()
+        known.update((w, found.tobytes()) for w, found in zip(others, encode_all(others), strict=True))
         return [known[w] for w in words]
 
     return WordEncoder(encode_words, [t["content"] for t in told["added_tokens"]])
