@@ -29,7 +29,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.plans import lists, readings, streams, topic
+from thermoflow.plans import fleet, lists, readings, streams, topic
 from thermoflow.streaming import jobs as stream_jobs
 from thermoflow.sinks import files
 from thermoflow.sinks import relational, search
