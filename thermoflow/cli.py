@@ -35,7 +35,7 @@ from thermoflow.sinks import files
 from thermoflow.sinks import relational, search
 from thermoflow.sinks import topics as topic_sink
 
-MODULES = (readings, topic, lists, streams)
+MODULES = (readings, topic, lists, streams, fleet)
 
 
 def find_job(name: str):
