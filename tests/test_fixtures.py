@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thermoflow.functions.text import java_double_text
 from thermoflow.operators import changelog, frames, lateness, ordering, projections, roster, sessions, state, windows
 from thermoflow.operators.alerts import jump_alerts, rise_alerts
+from thermoflow.plans import topic
 from thermoflow.sources import lines
 
 T0 = 1704067200
@@ -111,6 +112,14 @@ def test_jump_alert(f1):
     assert got == [("s1", 30.0, 40.5), ("s1", 40.5, 25.0)]
 
 
+def test_alerts_on_topic_messages(spark):
+    """Messages have no ``seq``: a redelivered one counts once, one of another topic with the same coordinates by itself."""
+    rows = [("t", 0, 1, ts(0), "a", 20.0), ("t", 0, 1, ts(0), "a", 20.0), ("u", 0, 1, ts(0), "a", 40.0), ("u", 0, 2, ts(12), "a", 41.0)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, id string, temperature double")
+    assert by(jump_alerts(df, topic.arrival_order(), 10.0, keep=["topic", "offset"]), "topic", "offset", "prev_temp") == [("u", 1, 20.0)]
+    assert by(rise_alerts(df, topic.arrival_order(), "timestamp", 10), "fired_at") == [(at(10),)]
+
+
 def test_jump_alert_nan_and_infinity(spark):
     rows = [("a", 1.0, 1), ("a", math.nan, 2), ("a", 50.0, 3), ("a", math.inf, 4), ("a", None, 5), ("a", math.inf, 6)]
     df = spark.createDataFrame(rows, "id string, temperature double, seq long")

@@ -24,10 +24,10 @@ def _not_nan(*cols: Column) -> Column:
 def jump_alerts(df: DataFrame, ko: KeyedOrder, threshold: float = 10.0, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """Rows whose temperature differs from the key's previous row by more than ``threshold``.
 
-    Rows with a null temperature are skipped and do not become anyone's previous row.
-    Returns ``*keep, id, prev_temp, temp``.
+    Rows with a null temperature are skipped and do not become anyone's previous row; rows
+    of a key at the same place of its order are one arrival. Returns ``*keep, id, prev_temp, temp``.
     """
-    readings = df.where(F.col("temperature").isNotNull()).dropDuplicates(["seq"])
+    readings = df.where(F.col("temperature").isNotNull()).dropDuplicates([*ko.keys, *ko.order])
     s = keyed_scan(readings, ko, rn=None, lag_cols=["temperature"], depth=1)
     prev, cur = F.col("temperature__lag1"), F.col("temperature")
     diff = F.abs(cur - prev)
@@ -58,7 +58,7 @@ def rise_alerts(
     strict rises between two falls, which a bounded temperature range keeps short.
     """
     gap = interval_s * 1_000_000
-    readings = df.where(F.col("temperature").isNotNull()).dropDuplicates(["seq"])
+    readings = df.where(F.col("temperature").isNotNull()).dropDuplicates([*ko.keys, *ko.order])
     s = keyed_scan(readings, ko, rn=None, lag_cols=["temperature"], depth=1)
     prev = F.coalesce(F.col("temperature__lag1"), F.lit(initial))
     cur = F.col("temperature")

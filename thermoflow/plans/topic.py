@@ -34,9 +34,12 @@ def _parsed(spark: SparkSession, folder: str, trimmed: bool = False, passes: int
 
 
 def arrival_order(hot_rows: int | None = None) -> KeyedOrder:
-    """Messages of one sensor in arrival order; hot sensors chunked by minutes of broker time."""
-    chunk = micros_chunk("timestamp", ARRIVAL_CHUNK_SECONDS)
-    return KeyedOrder(["id"], ARRIVAL, chunk) if hot_rows is None else KeyedOrder(["id"], ARRIVAL, chunk, hot_rows)
+    """Messages of one sensor in arrival order; hot sensors chunked by minutes of broker time.
+
+    The topic comes last, so that messages of two topics with the same coordinates stay apart.
+    """
+    order, chunk = [*ARRIVAL, "topic"], micros_chunk("timestamp", ARRIVAL_CHUNK_SECONDS)
+    return KeyedOrder(["id"], order, chunk) if hot_rows is None else KeyedOrder(["id"], order, chunk, hot_rows)
 
 
 def _arrival_struct():
