@@ -81,6 +81,27 @@ def test_tagger_adds_phones_without_a_plus(spark):
     assert pii.learn_personal_data(df.where("doc_id = 1")) is None
 
 
+def test_tagger_adds_short_phones_and_spelled_out_addresses():
+    draw = random.Random(3)
+    values = [v for i in range(200) for v in (phone(draw), f"anna.{i}@mail{i % 9}.example.com", f"10.{i}.7.{draw.randint(0, 255)}")]
+    texts = [sentence(draw, v) for v in values]
+    tagger = pii.train_tagger([(t, pii.base_spans(t)) for t in texts])
+
+    def found(make):
+        values = [make() for _ in range(50)]
+        texts = [sentence(draw, v) for v in values]
+        spans = pii.add_spans(texts, [pii.base_spans(t) for t in texts], tagger)
+        return sum([t[a:b] for _, a, b in s] == [v] for t, v, s in zip(texts, values, spans, strict=True)), sum(map(bool, spans))
+
+    n = draw.randint
+    assert found(lambda: f"{n(600, 799)} {n(100, 999)} {n(100, 999)}")[0] >= 40
+    assert found(lambda: f"{draw.choice(['maria', 'wei', 'j.smith'])} [at] example.com")[0] == 50
+    assert found(lambda: f"{draw.choice(['maria', 'olga', 'peter'])} at example dot com")[0] >= 25
+    assert found(lambda: f"{n(1, 255)}[.]{n(1, 255)}[.]{n(1, 255)}[.]{n(1, 255)}")[0] >= 40
+    for clean in (lambda: f"{n(1990, 2030)}-{n(10, 12)}-{n(10, 28)}", lambda: f"{n(1900, 1990)}-{n(1991, 2030)}", lambda: "more at example.com"):
+        assert found(clean)[1] <= 3
+
+
 def test_windows_are_reconciled_over_the_whole_text():
     found = [(1.0, ("phone", 0, 10)), (3.0, ("phone", 5, 20)), (2.5, ("card", 18, 30)), (1.0, ("phone", 40, 50)), (1.0, ("phone", 0, 10))]
     assert pii.reconcile(found, []) == [("phone", 0, 10), ("card", 18, 30), ("phone", 40, 50)]

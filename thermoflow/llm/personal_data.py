@@ -2,7 +2,7 @@
 
 Patterns find the well-formed cases. A character tagger (bidirectional LSTM with CRF
 transitions), trained on what the patterns find and on common ways to write the same
-numbers without their marks, adds others. It reads overlapping windows; where windows
+without their marks or with the marks spelled out, adds others. It reads overlapping windows; where windows
 disagree, the set of spans with the highest total score over the whole text is taken.
 """
 
@@ -27,7 +27,23 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]")
-MARKS = re.compile(r"[0-9@]")
+#: At and dot signs that are spelled out, bracketed or set apart: "anna (at) example dot com", "10[.]0[.]0[.]1".
+AT = re.compile(r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| at | ?@ ?", re.IGNORECASE)
+DOT = re.compile(r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot | \. ", re.IGNORECASE)
+def address(at: str) -> re.Pattern:
+    """A whole e-mail address whose at sign is written as in ``at``."""
+    dot = rf"(?:{DOT.pattern}|\.)"
+    return re.compile(rf"[A-Z0-9_%+-]+(?:{dot}[A-Z0-9_%+-]+)*(?:{at})[A-Z0-9-]+(?:{dot}[A-Z0-9-]+)+", re.IGNORECASE | re.ASCII)
+
+
+#: For other addresses the tagger tells that one is there, and this where it starts and ends.
+ADDRESS = address(AT.pattern)
+#: An at sign that needs no tagger, and an address with it.
+SURE = re.compile(r" ?[\[({<] ?(?:at|@) ?[\])}>] ?|(?<=[A-Z0-9])@(?=[A-Z0-9])", re.IGNORECASE | re.ASCII)
+SURE_ADDRESS = address(SURE.pattern)
+#: Every span holds one of these. A bare "at" is none: "more at example.com" names a site.
+MARKS = re.compile(r"[0-9@]|[\[({<] ?[Aa][Tt] ?[\])}>]|[\[({< ][Dd][Oo][Tt][\])}> ]|[\[({<]\.[\])}>]")
+DATE = re.compile(r"(?:(?:19|20)[0-9]{2}([ .-])(?:(?:19|20)[0-9]{2}|[01]?[0-9]\1[0-3]?[0-9])|[0-3]?[0-9]([ .-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
 WINDOW, STRIDE = 96, 48
 Span = tuple[str, int, int]
 
@@ -68,8 +84,10 @@ def plausible(kind: str, value: str) -> bool:
     if kind == "card":
         return 13 <= len(digits) <= 19 and passes_luhn(digits) and digits.strip("0") != ""
     if kind == "phone":
-        return 10 <= len(digits) <= 15 and re.fullmatch(r"[(0-9][ ().0-9-]+[0-9]", value) is not None and len(value) > len(digits)
-    return kind in KINDS and bool(base_spans(value))
+        shaped = re.fullmatch(r"[(0-9][ ().0-9-]+[0-9]", value) is not None and len(value) > len(digits)
+        return 8 <= len(digits) <= 15 and shaped and not DATE.match(value)
+    plain = DOT.sub(".", AT.sub("@", value) if kind == "email" else value)
+    return MARKS.search(value) is not None and (kind, 0, len(plain)) in base_spans(plain)
 
 
 def allowed_moves() -> np.ndarray:
@@ -92,14 +110,29 @@ def other_writings(text: str, span: Span, draw: random.Random) -> list[tuple[str
 
     if kind == "phone":
         local = re.sub(r"^\+[0-9]{1,3}[ .-]?(?=[(0-9])", "", value)
-        put(local, "phone")
-        put(re.sub(r"[() ]+", draw.choice("-. "), local).strip("-. "), "phone")
+        if not local.isdigit():  # without any mark it is a number like others
+            put(local, "phone")
+            put(re.sub(r"[() ]+", draw.choice("-. "), local).strip("-. "), "phone")
+        groups = draw.choice([(3, 3, 3), (3, 2, 2, 2), (2, 3, 2, 2), (4, 4), (4, 4), (2, 2, 2, 2, 2), (3, 3, 4)])
+        put(draw.choice("  -.").join(str(draw.randrange(10 ** (g - 1), 10**g)) for g in groups), "phone")
+    if kind == "email":
+        for _ in range(2):
+            name, domain = value.split("@")
+            if draw.random() < 0.7:
+                name = draw.choice([name.rstrip("0123456789._%+-") or name, *re.findall("[A-Za-z]{3,12}", text[:start] + " " + text[end:])])
+            if draw.random() < 0.6 and domain.count(".") > 1:
+                domain = domain.split(".", 1)[1]
+            at, dot = draw.choice([(" at ", " dot "), (" at ", " dot "), (" AT ", " DOT "), (" @ ", ".")])
+            put(name.replace(".", dot) + at + domain.replace(".", dot), "email")
+        put(draw.choice(["look at the dot com", "a dot at the end", "at one dot", "the dot", "(at) home", "at home [.]", "@ home"]), None)
+    if kind == "ip":
+        put(value.replace(".", draw.choice(["[.]", "[.]", "(.)", " dot ", "[dot]", "(dot)", " . "])), "ip")
     if kind == "card":
         digits = "".join(DIGITS.findall(value))
         put(draw.choice(" -").join(digits[i : i + 4] for i in range(0, len(digits), 4)), "card")
     n = draw.randint
     put(draw.choice([f"{n(1990, 2030)}-{n(1, 12):02}-{n(1, 28):02} {n(0, 23):02}:{n(0, 59):02}", f"{n(1, 99)},{n(100, 999)}.{n(10, 99)}",
-                     str(n(10**4, 10**12)), f"{n(1, 28)}.{n(1, 12)}.{n(1990, 2030)}", f"v{n(0, 9)}.{n(0, 30)}.{n(0, 9)}",
+                     str(n(10**4, 10**12)), f"{n(1900, 1990)}-{n(1990, 2030)}", f"{n(1, 28)}.{n(1, 12)}.{n(1990, 2030)}", f"v{n(0, 9)}.{n(0, 30)}.{n(0, 9)}",
                      f"{n(1, 9)} {n(10, 99)} {n(1, 9)} {n(100, 999)}", f"{n(100, 999)}-{n(1000, 9999)}-{n(10, 99)}-{n(1, 9)}"]), None)
     return made
 
@@ -147,7 +180,7 @@ def reconcile(found: list[tuple[float, Span]], taken: list[Span]) -> list[Span]:
 def add_spans(texts: list[str], base: list[list[Span]], tagger: Tagger) -> list[list[Span]]:
     """Base spans with those the tagger adds, by kind and place.
 
-    Every span holds a digit or an @, so windows without either have none and are not run.
+    Every span holds one of ``MARKS``, so windows without any have none and are not run.
     """
     places, windows = [], []
     for n, text in enumerate(texts):
@@ -161,6 +194,11 @@ def add_spans(texts: list[str], base: list[list[Span]], tagger: Tagger) -> list[
     found: dict[int, list] = {}
     for at in range(0, len(windows), 512):
         tags, lead = tagger.tag(encode(windows[at : at + 512], WINDOW))
+        for (n, offset), window in zip(places[at : at + 512], windows[at : at + 512], strict=True):
+            for m in SURE_ADDRESS.finditer(window) if SURE.search(window) else ():
+                cut = m.start() == 0 and offset > 0 or m.end() == WINDOW and offset + WINDOW < len(texts[n])
+                if not cut and plausible("email", m[0]):
+                    found.setdefault(n, []).append((100.0, ("email", offset + m.start(), offset + m.end())))
         firsts = np.argwhere((tags % 2 == 1))
         for row, start in firsts.tolist():
             n, offset = places[at + row]
@@ -168,8 +206,10 @@ def add_spans(texts: list[str], base: list[list[Span]], tagger: Tagger) -> list[
             end = start + 1
             while end < len(window) and tags[row, end] == inner:
                 end += 1
-            cut = start == 0 and offset > 0 or end == WINDOW and offset + WINDOW < len(texts[n])
             kind = KINDS[(inner - 2) // 2]
+            if kind == "email":
+                start, end = next((m.span() for m in ADDRESS.finditer(window) if m.start() < end and start < m.end()), (start, end))
+            cut = start == 0 and offset > 0 or end == WINDOW and offset + WINDOW < len(texts[n])
             if not cut and plausible(kind, window[start:end]):
                 found.setdefault(n, []).append((float(max(lead[row, start:end].mean(), 1e-3)), (kind, offset + start, offset + end)))
     order = KINDS.index
