@@ -147,6 +147,37 @@ def test_licence_notices(spark):
             assert (r.first_word, r.last_word) == (1, 4)
 
 
+def labels_of(text):
+    words = licenses.words_of(text)
+    return {label for label, markup in licenses.TEMPLATES if licenses.Template(markup).matches(words)}
+
+
+def test_common_licences_are_told_apart():
+    holder = "THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    end = licenses.BSD_DISCLAIMER.replace("{20}", holder)
+    two = licenses.BSD.replace("{1}", "1.")
+    three = two + "3. Neither the name of the copyright holder" + licenses.NO_ENDORSEMENT.split("{20}")[1]
+    assert labels_of(two + end) == {"bsd-2-clause"} and labels_of(three + end) == {"bsd-3-clause"}
+    assert labels_of(two) == labels_of(two + end.replace("ARE DISCLAIMED", "ARE GRANTED")) == set()
+    assert labels_of(licenses.UNLICENSE.replace("{20}", "THE AUTHORS")) == {"unlicense"}
+    assert labels_of("""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""") == {"mpl"}
+    short = {"CC BY-SA 4.0": "cc-by-sa", "a CC BY 2.5 license": "cc-by", "CC BY-NC-SA 3.0": "cc-by-nc-sa", "CC BY-NC": "cc-by-nc",
+             "a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
+             "a Creative Commons Attribution 4.0 International License": "cc-by",
+             "the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd"}
+    assert {text: labels_of(f"This work is licensed under {text}.") for text in short} == {t: {label} for t, label in short.items()}
+
+
+def test_mandatory_disclaimers_are_needed():
+    isc = next(markup for label, markup in licenses.TEMPLATES if label == "isc").replace("[[", "").replace("]]", "")
+    isc = isc.replace("{20} WARRANTIES", "THE AUTHOR DISCLAIMS ALL WARRANTIES").replace("{20}", "THE AUTHOR")
+    mit = licenses.MIT.replace("[[", "").replace("]]", "").replace("{20}", "THE AUTHORS OR COPYRIGHT HOLDERS")
+    for label, text in {"isc": isc, "mit": mit}.items():
+        assert labels_of(text) == {label}
+        assert labels_of(text.replace("BE LIABLE", "BE FREE")) == labels_of(text[: text.index("THE SOFTWARE IS")]) == set()
+
+
 def test_order_fingerprints(spark):
     texts = [None, "", "abc", "abcdefgh", made_up(300, 1), made_up(300, 1), made_up(300, 9), "y" * 5000, "ü😀" * 50] * 3
     rows = [(i * 7 if i else None, t, "clash") for i, t in enumerate(texts)] + [(14, "again", "clash")]

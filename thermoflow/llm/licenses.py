@@ -2,7 +2,8 @@
 
 A template is compiled into an automaton over words. ``[[ ... ]]`` marks wording that may be
 left out, ``{n}`` a place where up to n other words may stand; all other words must follow
-each other exactly. A phrase search finds short mentions that are no full notice.
+each other exactly. ``{!a b}`` at the end bars the words that would make it another
+licence's name. A phrase search finds short mentions that are no full notice.
 """
 
 from __future__ import annotations
@@ -20,25 +21,74 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum(
 #: Short mentions and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+    THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL {20} BE LIABLE
+    FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+    CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction, including without
+    limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+    Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+    The above copyright notice and this permission notice [[(including the next paragraph)]] shall be included in
+    all copies or substantial portions of the Software. """ + AS_IS
+UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+    use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+    commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or authors of
+    this software dedicate any and all copyright interest in the software to the public domain. We make this dedication for the
+    benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt
+    act of relinquishment in perpetuity of all present and future rights to this software under copyright law. """ + AS_IS
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: {1} Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. {1} Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+NO_ENDORSEMENT = """{1} Neither the name {20} nor the names of its contributors may be used to endorse or promote products derived
+    from this software without specific prior written permission. """
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY {20} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+    THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {20} BE
+    LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+    PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+    ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+    WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+#: Creative Commons licences: label and name; "Share Alike" and "Non-Commercial" may be one word or two.
+COMMONS = [
+    (label, name)
+    for label, full in {
+        "cc-by": "Attribution", "cc-by-sa": "Attribution-Share-Alike", "cc-by-nd": "Attribution-No-Derivatives",
+        "cc-by-nc": "Attribution-Non-Commercial", "cc-by-nc-sa": "Attribution-Non-Commercial-Share-Alike",
+        "cc-by-nc-nd": "Attribution-Non-Commercial-No-Derivatives",
+    }.items()
+    for first in [full, full.replace("Non-C", "NonC")]
+    for name in [first, first.replace("Share-A", "ShareA").replace("No-D", "NoD")]
+]
+
 #: Notices and their labels.
 TEMPLATES = [
-    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including without
-        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-        Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-        The above copyright notice and this permission notice [[(including the next paragraph)]] shall be included in
-        all copies or substantial portions of the Software."""),
+    ("mit", MIT),
+    ("mit", MIT.replace("NONINFRINGEMENT", "NON-INFRINGEMENT")),
     ("mit", "[[This {6} is]] released under the [[terms of the]] MIT license"),
     ("apache", "Licensed under the Apache License, Version 2.0 [[(the \"License\")]]"),
     ("gpl", "licensed under the [[terms of the]] GNU General Public License[[, version 3]]"),
-    ("gpl", """is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-        License as published by the Free Software Foundation, either version {1} of the License, or (at your option)
-        any later version."""),
-    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("cc-by-nc", "licensed under [[a]] CC BY-NC [[{1} 0]]"),
-    ("cc-by-nc", "licensed under [[a]] Creative Commons Attribution-NonCommercial {2} [[International]] License"),
-    ("cc-by", "licensed under [[a]] CC BY 4.0"),
+    *((label, f"""is free software: you can redistribute it and/or modify it under the terms of the GNU {name} General Public
+        License as published by the Free Software Foundation, either version {{2}} of the License, or (at your option)
+        any later version.""") for label, name in [("gpl", ""), ("lgpl", "Lesser"), ("agpl", "Affero")]),
+    ("isc", """Permission to use, copy, modify, and[[/or]] distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND {20} WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {20} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+        DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+        NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("bsd-2-clause", BSD + BSD_DISCLAIMER),
+    ("bsd-3-clause", BSD + NO_ENDORSEMENT + BSD_DISCLAIMER),
+    ("mpl", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at {2} mozilla.org/MPL/2.0"""),
+    ("mpl", """The contents of this file are subject to the Mozilla Public License Version {2} (the "License"); you may not use
+        this file except in compliance with the License."""),
+    ("mpl", "licensed under the [[terms of the]] Mozilla Public License"),
+    ("unlicense", UNLICENSE),
+    ("unlicense", UNLICENSE.replace("NONINFRINGEMENT", "NON-INFRINGEMENT")),
+    *((label, f"licensed under [[a]] [[the]] {label.replace('-', ' ')} {{!nc nd sa}}")
+      for label in dict.fromkeys(label for label, _ in COMMONS)),
+    *((label, f"licensed under [[a]] [[the]] Creative Commons {name} [[{{1}} 0 {{2}}]] [[2.5 {{2}}]] License") for label, name in COMMONS),
 ]
 
 
@@ -52,6 +102,9 @@ class Template:
     def __init__(self, markup: str):
         self.steps: list[tuple[bytes | None, int]] = []  # the word that a state takes (None: any) and the next state
         self.skips: dict[int, set[int]] = {}  # states reached without a word
+        barred = re.search(r"\{!([^}]*)\}\s*$", markup)
+        self.barred = set(words_of(barred[1])) if barred else set()  # words that may not follow
+        markup = markup[: barred.start()] if barred else markup
         mandatory, opened = [], []
         for mark, gap, close, plain in re.findall(r"(\[\[)|\{(\d+)\}|(\]\])|((?:(?!\[\[|\{|\]\]).)+)", markup, re.DOTALL):
             if mark:
@@ -83,10 +136,10 @@ class Template:
         """Whether the template's wording stands anywhere in the words, in one forward pass."""
         start = self.reach({0})
         states: set[int] = set()
-        for word in words:
+        for word, after in zip(words, [*words[1:], b""], strict=True):
             states = {self.steps[s][1] for s in states | start if s < self.end and self.steps[s][0] in (None, word)}
             states = self.reach(states)
-            if self.end in states:
+            if self.end in states and after not in self.barred:
                 return True
         return False
 
