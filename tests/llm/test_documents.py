@@ -201,3 +201,18 @@ def test_order_matters():
     text, moved = " ".join(parts), " ".join(reversed(parts))
     assert order_minhash.likeness(*map(order_minhash.sketch, (text, text + " x"))) > 0.9
     assert order_minhash.likeness(*map(order_minhash.sketch, (text, moved))) < 0.85
+
+
+def test_order_matters_in_short_texts():
+    """Over many texts with swapped halves, bands agree as often as pairs of k-mers keep their order."""
+    for size in (50, 100, 150):
+        agreed, kept = [], []
+        for seed in range(150):
+            text = made_up(40, seed)[:size]
+            swapped = text[size // 2 :] + text[: size // 2]
+            a, b = ({t[i : i + 8]: i for i in range(size - 7)} for t in (text, swapped))
+            common, every = sorted(a.keys() & b.keys(), key=a.get), len(a.keys() | b.keys())
+            same = sum(b[x] < b[y] for i, x in enumerate(common) for y in common[i + 1 :])
+            kept.append(same / (every * (every - 1) / 2))
+            agreed.append(order_minhash.likeness(order_minhash.sketch(text), order_minhash.sketch(swapped)) ** 2)
+        assert np.mean(agreed) == pytest.approx(np.mean(kept), abs=0.04), size

@@ -2,7 +2,8 @@
 
 Every letter k-mer of a text is numbered by its occurrence and hashed. The hashes fall into
 ``BANDS`` bands; each band picks its ``PICKED`` smallest, puts them in text order and hashes
-that tuple. Texts with long common parts in the same order agree in many bands; the same
+that tuple. A band with too few, as short texts leave them, goes on with the text's other
+k-mers in an order of its own, so every tuple tells of order. Texts with long common parts in the same order agree in many bands; the same
 k-mers in another order do not.
 """
 
@@ -33,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def sketch(text: str) -> np.ndarray:
-    """16-bit tuple hash of each band; 0 where a short text leaves a band empty."""
+    """16-bit tuple hash of each band; all 0 for an empty text."""
     letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
     out = np.zeros(BANDS, dtype=">u2")
     if not len(letters):
@@ -60,13 +61,18 @@ def sketch(text: str) -> np.ndarray:
     for k in range(PICKED):
         some = starts[:-1] + k < starts[1:]
         picks[some, k] = order[starts[:-1][some] + k] & places
+    few = np.flatnonzero(np.diff(starts) < PICKED)[:, None].astype(np.uint64)
+    if len(few):
+        rank = mix(hashed + (few + np.uint64(1)) * ODD_B)
+        rank[hashed >> np.uint64(64 - BAND_BITS) == few] = 0
+        some = min(PICKED, n)
+        picks[few[:, 0].astype(np.int64), :some] = at[np.argpartition(rank, some - 1, axis=1)[:, :some]]
     picks.sort(axis=1)
     value = np.append(value, np.uint64(0))
     tuples = np.zeros(BANDS, dtype=np.uint64)
     for k in range(PICKED):
         tuples = mix(tuples + value[picks[:, k]] + np.uint64(k + 1))
-    filled = starts[:-1] < starts[1:]
-    out[filled] = (tuples[filled] >> np.uint64(48)) | np.uint64(1)
+    out[:] = (tuples >> np.uint64(48)) | np.uint64(1)
     return out
 
 
