@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.llm import (
-    byte_pairs, chat, language, licenses, neighbours, order_minhash, packing, personal_data, simhash, token_archive,
+    byte_pairs, chat, filter_audit, language, licenses, neighbours, order_minhash, packing, personal_data, simhash,
+    token_archive, toxicity, vector_codes,
 )
 from thermoflow.llm.tasks import tokenizer_spec
 from thermoflow.session import job_folder
@@ -78,3 +79,22 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def order_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how like they are."""
     return order_minhash.fingerprint_with_edits(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, step by step in each of their 120 orders."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return filter_audit.audit_filters(filter_audit.failure_counts(documents, labels))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four codebook numbers, with what that loses."""
+    return vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, scored by a model that has not seen the labels of the held-out quarter."""
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~F.coalesce(is_held_out(), F.lit(False)))
+    scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, labels), ["doc_id"])
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
