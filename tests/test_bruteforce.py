@@ -102,13 +102,15 @@ def test_topic_jump_alerts(spark, folder):
 
 
 def test_topic_window_max_with_lateness(spark, folder):
-    ordered = sorted(bf.parsed_messages(messages(folder)), key=bf.arrival_key)
+    usable = [m for m in bf.parsed_messages(messages(folder)) if -62135596800 <= m["epoch_s"] < 253402300790]
+    ordered = sorted(usable, key=bf.arrival_key)
     exp = bf.window_firings(ordered, 3, 10, 60)
     same(topic.topic_window_max_with_lateness(spark, folder), exp)
 
 
 def test_file_moving_avg_report(spark, folder):
-    ordered = sorted(bf.parsed_messages(messages(folder)), key=bf.arrival_key)
+    usable = [m for m in bf.parsed_messages(messages(folder)) if -62135596800 <= m["epoch_s"] < 253402300800]
+    ordered = sorted(usable, key=bf.arrival_key)
     high, kept = None, []
     for m in ordered:
         wm = None if high is None else high - 500

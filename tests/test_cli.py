@@ -2,7 +2,11 @@
 
 import os
 
+import pytest
+
+from tests.support import compare_rows
 from thermoflow import cli
+from thermoflow.plans import topic
 
 
 def test_cli_writes_parquet(spark, data_root, tmp_path):
@@ -31,3 +35,22 @@ def test_cli_stream_ingest_from_files(spark, data_root, tmp_path):
     from thermoflow.streaming import jobs
 
     assert jobs.read_ingested(spark, out).count() > 0
+
+
+@pytest.mark.parametrize("kind", cli.ARRIVAL_JOBS)
+def test_cli_streams_alerts_and_windows(spark, data_root, tmp_path, kind):
+    folder = tmp_path / "reading_lines.parquet"
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "reading_lines.parquet")).write.parquet(str(folder))
+    cli.main(["stream", kind, "--checkpoint", str(tmp_path / "ckpt"), "--source", "files", "--source-option", f"path={folder}",
+              "--sink-option", f"path={tmp_path / 'out'}", "--available-now"])
+    out = tmp_path / "out" / kind
+    if kind == "jump-alerts":
+        got, want = spark.read.parquet(str(out)), topic.topic_jump_alerts(spark, str(tmp_path))
+        assert compare_rows(got.collect(), got.columns, want.collect(), want.columns) is None
+    elif kind == "late-windows":
+        assert spark.read.parquet(str(out / "fired")).count() > 0
+    else:
+        assert spark.read.parquet(str(out)).count() > 0
+    if kind in ("late-windows", "moving-average"):
+        window_s = 10 if kind == "late-windows" else 1
+        assert spark.read.parquet(str(tmp_path / "out" / "unusable")).count() == topic.unusable_event_times(spark, str(tmp_path), window_s).count()

@@ -1,6 +1,7 @@
 """Values at the edge of what sensors and producers send: long fields, huge epochs, NaN, stored-twice rows."""
 
 import os
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class Windows(dict):
         return bool(self)
 
     def iterator(self):
-        return iter(self.items())
+        return iter([((k[0],), v) for k, v in self.items()])
 
     getValue, containsKey, updateValue, removeKey = dict.__getitem__, dict.__contains__, dict.__setitem__, dict.__delitem__
 
@@ -81,7 +82,7 @@ def test_windows_of_a_steady_sensor_are_freed():
     processor, clock = LateWindows(10, 60), Clock()
     processor.handle, processor.windows = clock, Windows()
     for i in range(300):
-        row = pd.DataFrame({"seq": [i], "epoch_s": [1_000_000 + 10 * i], "temperature": [1.0], "temp_null": [False]})
+        row = pd.DataFrame({"arrival": [i], "epoch_s": [1_000_000 + 10 * i], "wm": [clock.now // 1000], "temperature": [1.0], "temp_null": [False]})
         list(processor.handleInputRows(("a",), iter([row]), clock))
         clock.now = (1_000_000 + 10 * i - 3) * 1000
         for clock.at in sorted(t for t in clock.timers if t <= clock.now):
@@ -90,15 +91,15 @@ def test_windows_of_a_steady_sensor_are_freed():
     assert len(processor.windows) <= 9
 
 
-def test_epochs_beyond_timestamps_go_to_a_side_output(spark, tmp_path):
-    values = ["a,1777852801,20.5", "a,9223372036854775807,21", "a,99999999999999,22", "a,-9223372036854775808,3", "a,1777852803,25"]
+def test_epochs_beyond_the_calendar_go_to_a_side_output(spark, tmp_path):
+    values = ["a,1777852801,20.5", "a,9223372036854775807,21", "a,99999999999999,22", "a,-9223372036854775808,3", "a,1777852803,25", "a,1777852805000,26"]
     rows = [(None, v.encode(), "t", 0, i) for i, v in enumerate(values)]
     messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long").withColumn(
         "timestamp", F.timestamp_seconds(F.lit(1777852800) + F.col("offset"))).withColumn("timestampType", F.lit(0))
     messages.write.parquet(str(tmp_path / "reading_lines.parquet"))
     assert [r.max_temp for r in topic.topic_window_max_with_lateness(spark, str(tmp_path)).collect()] == [25.0]
     assert topic.file_moving_avg_report(spark, str(tmp_path)).count() == 2
-    assert topic.unusable_event_times(spark, str(tmp_path)).count() == 3
+    assert topic.unusable_event_times(spark, str(tmp_path)).count() == 4
 
 
 class Recorder:
@@ -126,5 +127,10 @@ def test_only_jobs_run_from_the_command_line(name):
         cli.find_job(name)
 
 
-def test_usable_epochs():
-    assert lateness.LAST_EPOCH * 1_000_000 < 2**63
+def test_windows_must_lie_in_the_calendar(spark):
+    first, last = lateness.FIRST_EPOCH, lateness.LAST_EPOCH
+    assert datetime.fromtimestamp(last, UTC).isoformat() == "9999-12-31T23:59:59+00:00"
+    df = spark.createDataFrame([(e,) for e in (first - 1, first, last - 10, last - 9, last, last + 1)], "e long")
+    assert [r[0] for r in df.select(lateness.in_calendar("e")).collect()] == [False, True, True, True, True, False]
+    # The window of the last ten seconds ends in the year 10000.
+    assert [r[0] for r in df.select(lateness.in_calendar("e", 10)).collect()] == [False, True, True, False, False, False]

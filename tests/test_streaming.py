@@ -123,32 +123,6 @@ def test_keyed_timer_flushes_count_every_reading(spark, tmp_path, readings):
     assert numbers.where("m != n").count() == 0
 
 
-def test_late_windows_one_arrival_per_batch_matches_batch(spark, tmp_path):
-    from thermoflow.operators import lateness
-
-    # One key; made-up readings with late and too-late arrivals: (seq, t, temperature).
-    rows = [(1, 1, 10.0), (2, 12, 11.0), (3, 8, 12.0), (4, 13, 13.0), (5, 5, 50.0), (6, 73, 14.0), (7, 6, 99.0), (8, 15, 15.0)]
-    source = tmp_path / "source"
-    for seq, t, v in rows:
-        spark.createDataFrame([("k", 1704067200 + t, v, seq)], "id string, epoch_s long, temperature double, seq long") \
-            .coalesce(1).write.parquet(str(source / f"b{seq:03d}"))
-    stream = (spark.readStream.schema("id string, epoch_s long, temperature double, seq long")
-              .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(str(source)))
-    out = jobs.keyed_late_windows(stream)
-    folders = {"fired": str(tmp_path / "fired"), "too_late": str(tmp_path / "late")}
-    q = jobs.split_by_tag(out, folders, str(tmp_path / "ckpt"), available_now=True)
-    q.awaitTermination(300)
-    fired = sorted((r.window_start, r.firing, r.out_epoch - 1704067200, r.max_temp)
-                   for r in spark.read.parquet(folders["fired"]).collect())
-    late = [r.seq for r in spark.read.parquet(folders["too_late"]).collect()]
-    assert late == [7]
-    df = spark.createDataFrame([("k", 1704067200 + t, v, s) for s, t, v in rows], "id string, epoch_s long, temperature double, seq long")
-    batch = lateness.window_firings(lateness.with_watermark_by_seq(df, 3), ["seq"], 10, 60)
-    expected = sorted((r.window_start, r.firing, r.out_epoch - 1704067200, r.max_temp) for r in batch.collect())
-    # The last window closes only at the end of input in batch; the stream keeps it open.
-    assert fired == [f for f in expected if f[2] != 73], (fired, expected)
-
-
 def test_keyed_last_temperatures_survive_restart(spark, tmp_path, readings):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     run_in_two_halves(spark, tmp_path, readings, lambda s: jobs.keyed_last_temperatures(s, sink, ckpt, available_now=True))

@@ -2,14 +2,17 @@
 
     python -m thermoflow.cli JOB --input FOLDER [--sink KIND] [--sink-option KEY=VALUE ...]
                                  [--conf KEY=VALUE ...]
-    python -m thermoflow.cli stream {relay,hash,search,relational,ingest} --checkpoint PATH
+    python -m thermoflow.cli stream KIND --checkpoint PATH
                                  [--source kafka|files] [--source-option KEY=VALUE ...]
                                  [--sink-option KEY=VALUE ...] [--quarantine PATH] [--trimmed]
 
 Streaming jobs read topic messages (``--source kafka`` with ``kafka.*`` and ``subscribe``
 options, or ``--source files`` with ``path=`` of Parquet message files), parse each
 micro-batch once, quarantine bad messages and write the readings to the sink; restarted
-with the same checkpoint they resume after the last finished batch.
+with the same checkpoint they resume after the last finished batch. ``KIND`` is ``relay``,
+``hash``, ``search``, ``relational`` or ``ingest`` for the readings themselves, or
+``jump-alerts``, ``rise-alerts``, ``late-windows`` or ``moving-average``, which write to
+Parquet files under ``path=``.
 
 ``--input`` is a folder of Parquet tables. ``--sink`` is one of ``parquet`` (default;
 ``path=``), ``csv`` (``path=``), ``kafka`` (``kafka.bootstrap.servers=``, ``topic=``, any
@@ -29,7 +32,10 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.operators import lateness
 from thermoflow.plans import fleet, lists, readings, streams, topic
+from thermoflow.sources import lines
+from thermoflow.streaming import arrivals
 from thermoflow.streaming import jobs as stream_jobs
 from thermoflow.sinks import files
 from thermoflow.sinks import relational, search
@@ -90,9 +96,47 @@ def _client_factory(options: dict[str, str]):
     return build
 
 
+#: Streaming jobs whose result depends on the order of arrivals across all sensors.
+ARRIVAL_JOBS = ["jump-alerts", "rise-alerts", "late-windows", "moving-average"]
+
+
+def arrival_job(kind: str, messages: DataFrame, path: str, checkpoint: str, trimmed: bool, available_now: bool) -> None:
+    """Parse topic messages, number their arrivals, and run one of ``ARRIVAL_JOBS`` on them into Parquet files.
+
+    The numbered arrivals, and the readings that have no usable event time, lie beside the checkpoints.
+    """
+    by_event_time = kind in ("late-windows", "moving-average")
+    window_s = 10 if kind == "late-windows" else 1
+    parsed = lines.parse_readings(messages, trimmed=trimmed, keep=["timestamp"])
+    usable = parsed.where(lateness.in_calendar("epoch_s", window_s)) if by_event_time else parsed
+    folder = f"{checkpoint}/arrivals"
+    queries = [arrivals.number_arrivals(usable, folder, f"{checkpoint}/numbering", arrivals.MESSAGE_ORDER, available_now=available_now)]
+    if by_event_time:
+        unusable = parsed.where(~lateness.in_calendar("epoch_s", window_s)).writeStream.format("parquet").option("path", f"{path}/unusable")
+        unusable = unusable.option("checkpointLocation", f"{checkpoint}/unusable")
+        queries.append((unusable.trigger(availableNow=True) if available_now else unusable).start())
+    if available_now:
+        queries[0].awaitTermination()
+    source = arrivals.await_arrivals(queries[0], messages.sparkSession, folder)
+    if source is not None:
+        out, state = f"{path}/{kind}", f"{checkpoint}/{kind}"
+        keep = {"order": "arrival", "available_now": available_now}
+        if kind == "jump-alerts":
+            queries.append(stream_jobs.keyed_jump_alerts(source, out, state, keep=lines.COORDINATES, **keep))
+        elif kind == "rise-alerts":
+            queries.append(stream_jobs.keyed_rise_alerts(source, out, state, "timestamp", **keep))
+        elif kind == "moving-average":
+            queries.append(stream_jobs.keyed_moving_avg(source, out, state, available_now=available_now))
+        else:
+            folders = {"fired": f"{out}/fired", "too_late": f"{out}/too_late"}
+            queries.append(stream_jobs.split_by_tag(stream_jobs.keyed_late_windows(source), folders, state, available_now))
+    for query in queries:
+        query.awaitTermination()
+
+
 def stream_main(argv: list[str]) -> None:
     parser = argparse.ArgumentParser(prog="thermoflow stream")
-    parser.add_argument("kind", choices=["relay", "hash", "search", "relational", "ingest"])
+    parser.add_argument("kind", choices=["relay", "hash", "search", "relational", "ingest", *ARRIVAL_JOBS])
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--source", default="kafka", choices=["kafka", "files"])
     parser.add_argument("--source-option", action="append", help="KEY=VALUE")
@@ -116,6 +160,9 @@ def stream_main(argv: list[str]) -> None:
         schema = spark.read.parquet(path).schema
         messages = spark.readStream.schema(schema).options(**source_opts).parquet(path)
 
+    if args.kind in ARRIVAL_JOBS:
+        arrival_job(args.kind, messages, sink["path"], args.checkpoint, args.trimmed, args.available_now)
+        return
     if args.kind == "ingest":
         query = stream_jobs.ingest_messages(
             messages, sink["path"], args.quarantine or f"{sink['path']}_quarantine", args.checkpoint, args.available_now

@@ -13,21 +13,30 @@ from thermoflow.operators.windows import tumble_counts
 UPSERT, DELETE = "upsert", "delete"
 
 
+def count_changes(numbered: DataFrame, n: str) -> DataFrame:
+    """The messages of readings numbered per sensor: the k-th retracts ``(id, k - 1)`` and adds ``(id, k)``."""
+    k = F.col(n)
+    added = F.struct(k.alias("cnt"), F.lit(True).alias("is_add"))
+    messages = F.when(k > 1, F.array(F.struct((k - 1).alias("cnt"), F.lit(False).alias("is_add")), added)).otherwise(F.array(added))
+    return numbered.select("id", "seq", F.inline(messages)).select("id", "cnt", "is_add", "seq")
+
+
 def retract_changelog(readings: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The retract stream of a running count per sensor in arrival order.
 
     The k-th reading of a sensor retracts ``(id, k - 1)`` and adds ``(id, k)``; the first
     only adds. Returns ``id, cnt, is_add, seq``; ``is_add`` false marks a retraction.
     """
-    n = keyed_scan(readings.select("id", "seq"), arrival_order(hot_rows), rn="k")
-    messages = F.when(
-        F.col("k") > 1,
-        F.array(
-            F.struct((F.col("k") - 1).alias("cnt"), F.lit(False).alias("is_add")),
-            F.struct(F.col("k").alias("cnt"), F.lit(True).alias("is_add")),
-        ),
-    ).otherwise(F.array(F.struct(F.col("k").alias("cnt"), F.lit(True).alias("is_add"))))
-    return n.select("id", "seq", F.inline(messages)).select("id", "cnt", "is_add", "seq")
+    return count_changes(keyed_scan(readings.select("id", "seq"), arrival_order(hot_rows), rn="k"), "k")
+
+
+def current_totals(changelog: DataFrame, value: str) -> DataFrame:
+    """How many keys now have each value, from a retract changelog alone: additions less retractions.
+
+    Works on a table and, in update or complete mode, on a stream.
+    """
+    change = F.when(F.col("is_add"), 1).otherwise(-1)
+    return changelog.groupBy(value).agg(F.sum(change).alias("cnt"))
 
 
 def counts(readings: DataFrame) -> DataFrame:

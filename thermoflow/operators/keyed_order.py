@@ -27,6 +27,8 @@ HOT_KEY_ROWS = 1 << 24
 # Session setting that replaces the default threshold, for tuning a deployment.
 HOT_KEY_SETTING = "thermoflow.hotKeyRows"
 CHUNK = "__chunk"
+#: Buckets whose prefixes are taken in one task.
+BUCKETS_TOGETHER = 4096
 
 _CHUNK_AGG = {
     "count": lambda e: F.count(e),
@@ -207,17 +209,21 @@ def prefix_before(
     """Global exclusive prefix aggregate in ``order``, over all keys, without one big task.
 
     ``bucket`` is a bigint that never decreases along ``order``. Each bucket's aggregate
-    goes into a small table whose prefix is taken in one pass; inside a bucket an ordinary
+    goes into a small table, whose prefix is taken in two levels: over ranges of
+    ``BUCKETS_TOGETHER`` buckets and inside each range. Inside a bucket an ordinary
     window adds the rows before. With ``peer_col``, rows tying on it (one arrival) are not
     before each other.
     """
     agg = _CHUNK_AGG[kind]
     d = df.withColumn("__b", bucket)
     summary = d.groupBy("__b").agg(agg(value).alias("__bv"))
-    # One row per bucket: a single-partition window over a table the bucket width bounds.
-    summary = summary.select(
-        "__b", _PREFIX_AGG[kind]("__bv").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)).alias("__bp")
-    )
+    earlier = Window.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("__r").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    merge = _PREFIX_AGG[kind]
+    summary = summary.withColumn("__r", F.floor(F.col("__b") / F.lit(BUCKETS_TOGETHER)))
+    ranges = summary.groupBy("__r").agg(merge("__bv").alias("__rv")).select("__r", merge("__rv").over(earlier).alias("__rp"))
+    summary = summary.join(ranges, summary["__r"].eqNullSafe(ranges["__r"])).drop(ranges["__r"]).select(
+        "__b", combine(kind, F.col("__rp"), merge("__bv").over(within)).alias("__bp"))
     j = d.join(summary, "__b")
     if peer_col:
         w = Window.partitionBy("__b").orderBy(peer_col).rangeBetween(Window.unboundedPreceding, -1)

@@ -42,13 +42,19 @@ def with_watermark_by_arrival(
     return hi.withColumn(out, F.col("__hi") - F.lit(delay_s)).drop("__hi")
 
 
-#: Epoch seconds whose whole 10-second windows and latenesses fit a timestamp's 64-bit microseconds.
-LAST_EPOCH = 9_223_372_036_000
+#: First and last epoch second of the years 1 to 9999 (UTC), which every sink can write as a date.
+FIRST_EPOCH, LAST_EPOCH = -62_135_596_800, 253_402_300_799
 
 
-def fits_timestamp(epoch: Column | str) -> Column:
-    """Whether epoch seconds can be a timestamp. A device may send any 64-bit number."""
-    return (F.col(epoch) if isinstance(epoch, str) else epoch).between(-LAST_EPOCH, LAST_EPOCH)
+def in_calendar(epoch: Column | str, window_s: int = 1) -> Column:
+    """Whether the epoch-aligned window of ``window_s`` seconds that holds ``epoch`` starts and ends
+    in the years 1 to 9999. A device may send any 64-bit number, often milliseconds; such a
+    value must not move the watermark. With a window of one second only ``epoch`` itself counts."""
+    e = F.col(epoch) if isinstance(epoch, str) else epoch
+    if window_s == 1:
+        return e.between(FIRST_EPOCH, LAST_EPOCH)
+    first = FIRST_EPOCH + -FIRST_EPOCH % window_s
+    return e.between(first, LAST_EPOCH - LAST_EPOCH % window_s - 1)
 
 
 def window_end_epoch(epoch: Column | str, size_s: int) -> Column:

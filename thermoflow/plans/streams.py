@@ -28,3 +28,25 @@ def restartable_sensor_counts(spark: SparkSession, folder: str) -> DataFrame:
     source = stream_table(spark, table_path(folder, READINGS))
     jobs.running_counts(source, f"{base}/sink", f"{base}/checkpoint", available_now=True).awaitTermination()
     return jobs.read_counts(spark, f"{base}/sink")
+
+
+def sensor_status_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a sensor's status (invalid, high or main) as a retraction and an addition."""
+    base = job_folder(spark, "sensor_status_changelog")
+    source = stream_table(spark, table_path(folder, READINGS))
+    jobs.status_changelog(source, f"{base}/changelog", f"{base}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{base}/changelog")
+
+
+SENSOR_STATUS_CHANGELOG_SQL = """
+WITH arrivals AS (
+    SELECT DISTINCT seq, id, CASE WHEN temperature IS NULL OR isnan(temperature) THEN 'invalid'
+                                  WHEN temperature > 30.0 THEN 'high' ELSE 'main' END AS status
+    FROM sensor_readings
+), changes AS (
+    SELECT *, lag(status) OVER (PARTITION BY id ORDER BY seq) AS old FROM arrivals
+)
+SELECT seq, true AS is_add, id, status FROM changes WHERE old IS DISTINCT FROM status
+UNION ALL
+SELECT seq, false, id, old FROM changes WHERE old <> status
+"""

@@ -118,19 +118,20 @@ def line_rise_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return rise_alerts(_parsed(spark, folder, trimmed=True, passes=4), arrival_order(), "timestamp", 10)
 
 
-def unusable_event_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Side output of the event-time jobs: parsed readings whose epoch no timestamp can hold."""
-    return _parsed(spark, folder).where(~lateness.fits_timestamp("epoch_s"))
+def unusable_event_times(spark: SparkSession, folder: str, window_s: int = 1) -> DataFrame:
+    """Side output of the event-time jobs: parsed readings whose event time, or the ends of whose window,
+    lie outside the years 1 to 9999."""
+    return _parsed(spark, folder).where(~lateness.in_calendar("epoch_s", window_s))
 
 
-def _timed(spark: SparkSession, folder: str) -> DataFrame:
+def _timed(spark: SparkSession, folder: str, window_s: int = 1) -> DataFrame:
     """Parsed readings with a usable event time; the others do not move the watermark."""
-    return _parsed(spark, folder).where(lateness.fits_timestamp("epoch_s"))
+    return _parsed(spark, folder).where(lateness.in_calendar("epoch_s", window_s))
 
 
 def topic_window_max_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Every firing of 10-second window maxima under a 3 s watermark and 60 s lateness."""
-    marked = materialize(lateness.with_watermark_by_arrival(_timed(spark, folder), 3, ARRIVAL, "timestamp"))
+    marked = materialize(lateness.with_watermark_by_arrival(_timed(spark, folder, 10), 3, ARRIVAL, "timestamp"))
     f = lateness.window_firings(marked, ARRIVAL, 10, 60)
     return f.select("id", "window_start", "window_end", "firing", "out_epoch", "max_temp")
 

@@ -8,19 +8,20 @@ batch replayed after a restart replaces its own output and nothing is written tw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from thermoflow.functions.text import java_double_text
-from thermoflow.operators.changelog import UPSERT, apply_upserts
+from thermoflow.operators.changelog import UPSERT, apply_upserts, count_changes
 from thermoflow.sinks import keyvalue, relational, search
 from thermoflow.sinks import topics as topic_sink
 from thermoflow.session import use_rocksdb_state
 from thermoflow.sources import lines
 from thermoflow.streaming import processors
+from thermoflow.streaming.arrivals import watermarked
 from thermoflow.streaming.storage import version_path, versions
 
 TYPED_COLUMNS = ["topic", "partition", "offset", "id", "epoch_s", "temperature", "arrival_ts"]
@@ -223,13 +224,19 @@ def read_latest(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 
 
 def keyed_jump_alerts(
-    readings: DataFrame, sink: str, checkpoint: str, threshold: float = 10.0, available_now: bool = False
+    readings: DataFrame, sink: str, checkpoint: str, threshold: float = 10.0, available_now: bool = False,
+    order: str = "seq", keep: Sequence[str] = ("seq",),
 ) -> StreamingQuery:
-    """Jump alerts with the previous temperature per key kept in value state."""
+    """Jump alerts with the previous temperature per key kept in value state.
+
+    ``order`` orders arrivals and ``keep`` names what identifies an alert: for messages, ``arrival``
+    of :func:`thermoflow.streaming.arrivals.number_arrivals` and the message coordinates.
+    """
     use_rocksdb_state(readings.sparkSession)
     present = readings.where(F.col("temperature").isNotNull())
-    alerts = present.select("id", "seq", "temperature").groupBy("id").transformWithStateInPandas(
-        processors.JumpAlerts(threshold), "seq long, id string, prev_temp double, temp double", "append", "None"
+    kinds = ", ".join(f"`{c}` {readings.schema[c].dataType.simpleString()}" for c in keep)
+    alerts = present.select(*dict.fromkeys(["id", order, "temperature", *keep])).groupBy("id").transformWithStateInPandas(
+        processors.JumpAlerts(threshold, order, tuple(keep)), f"{kinds}, id string, prev_temp double, temp double", "append", "None"
     )
     writer = alerts.writeStream.outputMode("append").format("parquet").option("path", sink)
     return _start(writer, checkpoint, available_now)
@@ -237,7 +244,7 @@ def keyed_jump_alerts(
 
 def keyed_rise_alerts(
     readings: DataFrame, sink: str, checkpoint: str, clock: str = "arrival_ts", interval_s: int = 10,
-    available_now: bool = False,
+    available_now: bool = False, order: str = "seq",
 ) -> StreamingQuery:
     """Rise alerts with the last temperature and the pending timer per key in state.
 
@@ -247,7 +254,7 @@ def keyed_rise_alerts(
     use_rocksdb_state(readings.sparkSession)
     timed = (
         readings.where(F.col("temperature").isNotNull())
-        .select("id", "seq", "temperature", F.col(clock).alias("event_time"),
+        .select("id", F.col(order).alias("seq"), "temperature", F.col(clock).alias("event_time"),
                 F.unix_micros(clock).alias("arrival_us"))
         .withWatermark("event_time", "0 seconds")
     )
@@ -285,33 +292,99 @@ def keyed_timer_flushes(
 
 LATE_WINDOW_SCHEMA = (
     "id string, window_start_s long, firing long, cnt long, n long, sum_temp double, max_temp double, "
-    "out_epoch long, tag string, seq long"
+    "out_epoch long, tag string, arrival long"
 )
 
 
-def keyed_late_windows(
-    readings: DataFrame, delay: str = "3 seconds", size_s: int = 10, lateness_s: int = 60
-) -> DataFrame:
-    """Window firings under allowed lateness on a stream, with too-late readings tagged.
+def _number(value: str, n: str = "n") -> Column:
+    """A figure over ``n`` temperatures: null for none; pandas hands a NaN over as null, so that becomes NaN again."""
+    return F.when(F.col(n) > 0, F.coalesce(value, F.lit(float("nan"))))
+
+
+def _with_temperature(arrivals: DataFrame, delay_s: int) -> DataFrame:
+    """Stamped arrivals with their temperature and whether it was missing, which pandas would take for NaN."""
+    return watermarked(arrivals, delay_s, F.coalesce("temperature", F.lit(0.0)).alias("temperature"),
+                       F.col("temperature").isNull().alias("temp_null"))
 
-    Returns the stream of output rows; ``tag`` separates firings (``fired``) from the side
-    output (``too_late``). Use ``split_by_tag`` to write each to its own sink.
+
+def keyed_late_windows(arrivals: DataFrame, delay_s: int = 3, size_s: int = 10, lateness_s: int = 60) -> DataFrame:
+    """Window firings under allowed lateness on numbered arrivals, with too-late readings tagged.
+
+    ``arrivals`` comes from :func:`thermoflow.streaming.arrivals.read_arrivals`; the firings do not depend
+    on how it is cut. Returns the stream of output rows; ``tag`` separates firings (``fired``) from the side
+    output (``too_late``, with the number of the ``arrival`` that was left out). Use ``split_by_tag`` to write each to its own sink.
     """
-    use_rocksdb_state(readings.sparkSession)
-    timed = (
-        readings.where(F.col("epoch_s").isNotNull())
-        .withColumn("event_time", F.timestamp_seconds("epoch_s"))
-        .withWatermark("event_time", delay)
-        .select("id", "seq", "epoch_s", F.coalesce("temperature", F.lit(0.0)).alias("temperature"),
-                F.col("temperature").isNull().alias("temp_null"))
-    )
-    out = timed.groupBy("id").transformWithStateInPandas(
+    use_rocksdb_state(arrivals.sparkSession)
+    out = _with_temperature(arrivals, delay_s).groupBy("id").transformWithStateInPandas(
         processors.LateWindows(size_s, lateness_s), LATE_WINDOW_SCHEMA, "append", "EventTime"
     )
     return out.select(
-        "id", F.timestamp_seconds("window_start_s").alias("window_start"), "firing", "cnt", "n", "sum_temp",
-        (F.col("sum_temp") / F.col("n")).alias("avg_temp"), "max_temp", "out_epoch", "tag", "seq",
+        "id", F.timestamp_seconds("window_start_s").alias("window_start"), "firing", "cnt", "n", _number("sum_temp").alias("sum_temp"),
+        (_number("sum_temp") / F.col("n")).alias("avg_temp"), _number("max_temp").alias("max_temp"), "out_epoch", "tag", "arrival",
+    )
+
+
+def keyed_moving_avg(
+    arrivals: DataFrame, sink: str, checkpoint: str, preceding: int = 2, delay_s: int = 500, available_now: bool = False
+) -> StreamingQuery:
+    """Count and mean of each reading and up to ``preceding`` earlier ones by event time, each row written once.
+
+    ``arrivals`` comes from :func:`thermoflow.streaming.arrivals.read_arrivals`. A reading is given out when the
+    watermark reaches it; readings behind the watermark before their arrival are dropped.
+    """
+    use_rocksdb_state(arrivals.sparkSession)
+    moved = _with_temperature(arrivals, delay_s).groupBy("id").transformWithStateInPandas(
+        processors.MovingFrames(preceding),
+        "id string, rn long, arrival long, epoch_s long, cnt long, avg_temp double, n long", "append", "EventTime",
+    )
+    rows = moved.select("id", "rn", "arrival", F.timestamp_seconds("epoch_s").alias("ts"), "cnt",
+                        _number("avg_temp").alias("avg_temp"))
+    return _start(rows.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, available_now)
+
+
+def keyed_count_windows(
+    readings: DataFrame, sink: str, checkpoint: str, size: int = 10, slide: int | None = None, available_now: bool = False
+) -> StreamingQuery:
+    """Every ``slide`` arrivals of a key, the temperature sum of its last ``size``; by default whole blocks of ``size``."""
+    use_rocksdb_state(readings.sparkSession)
+    flagged = readings.select("id", "seq", F.coalesce("temperature", F.lit(0.0)).alias("temperature"),
+                              F.col("temperature").isNull().alias("temp_null"))
+    sums = flagged.groupBy("id").transformWithStateInPandas(
+        processors.CountWindows(size, slide or size),
+        "id string, row_no long, cnt long, first_seq long, last_seq long, sum_temp double, n long", "append", "None",
+    )
+    rows = sums.select("id", "row_no", "cnt", "first_seq", "last_seq", _number("sum_temp").alias("sum_temp"))
+    return _start(rows.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, available_now)
+
+
+def keyed_count_changelog(readings: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Retract changelog of a running count per key: each reading takes back the old count and adds the new one."""
+    use_rocksdb_state(readings.sparkSession)
+    numbered = readings.select("id", "seq").groupBy("id").transformWithStateInPandas(
+        processors.NumberReadings(), "id string, n long, seq long", "append", "None"
+    )
+    changes = count_changes(numbered, "n")
+    return _start(changes.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, available_now)
+
+
+def sensor_statuses(readings: DataFrame, high: float = 30.0) -> DataFrame:
+    """``id, seq, status``: ``invalid`` without a number, ``high`` above a limit, otherwise ``main``."""
+    t = F.col("temperature")
+    status = F.when(t.isNull() | F.isnan(t), "invalid").when(t > high, "high").otherwise("main")
+    return readings.select("id", "seq", status.alias("status"))
+
+
+def status_changelog(readings: DataFrame, sink: str, checkpoint: str, high: float = 30.0, available_now: bool = False) -> StreamingQuery:
+    """Retract changelog of each sensor's current status: ``seq, is_add, id, status``.
+
+    The last status of each sensor lives in the state store, and the file sink commits each
+    micro-batch once, so a restart neither loses nor repeats a message.
+    """
+    use_rocksdb_state(readings.sparkSession)
+    changes = sensor_statuses(readings, high).groupBy("id").transformWithStateInPandas(
+        processors.StatusChanges(), "seq long, is_add boolean, id string, status string", "append", "None"
     )
+    return _start(changes.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, available_now)
 
 
 def session_counts(readings: DataFrame, delay: str = "500 seconds", gap: str = "10 minutes") -> DataFrame:

@@ -80,32 +80,32 @@ class LastTemperatures(StatefulProcessor):
 class JumpAlerts(StatefulProcessor):
     """Alerts when a reading differs from the key's previous one by more than a threshold.
 
-    Output: ``seq long, id string, prev_temp double, temp double``; state: last temperature.
-    Missing temperatures must be left out before; NaN counts as a reading that never alerts.
+    Output: the columns ``keep`` of the reading, then ``id string, prev_temp double, temp double``;
+    state: last temperature. Missing temperatures must be left out before; NaN counts as a
+    reading that never alerts. ``order`` is the column that orders arrivals.
     """
 
-    def __init__(self, threshold: float = 10.0):
-        self.threshold = threshold
+    def __init__(self, threshold: float = 10.0, order: str = "seq", keep: tuple[str, ...] = ("seq",)):
+        self.threshold, self.order, self.keep = threshold, order, list(keep)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", "temperature double")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _batch(rows)
+        batch = _batch(rows, self.order)
         if batch.empty:
             return
-        prev = self.last.get()[0] if self.last.exists() else None
-        out = []
-        for seq, t in zip(batch["seq"], batch["temperature"]):
-            if prev is not None:
-                diff = abs(t - prev)
-                if diff == diff and diff > self.threshold:
-                    out.append((int(seq), key[0], prev, float(t)))
-            prev = float(t)
-        if prev is not None:
-            self.last.update((prev,))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "id", "prev_temp", "temp"])
+        temps = batch["temperature"].astype("float64")
+        before = temps.shift(1)
+        known = pd.Series(True, index=batch.index)
+        if self.last.exists():
+            before.iloc[0] = self.last.get()[0]
+        else:
+            known.iloc[0] = False
+        self.last.update((float(temps.iloc[-1]),))
+        jumped = known & ((temps - before).abs() > self.threshold)
+        if jumped.any():
+            yield batch.loc[jumped, self.keep].assign(id=key[0], prev_temp=before[jumped], temp=temps[jumped])
 
     def close(self) -> None:
         pass
@@ -230,20 +230,20 @@ class TimerFlush(StatefulProcessor):
         pass
 
 
-FIRING_COLUMNS = ["id", "window_start_s", "firing", "cnt", "n", "sum_temp", "max_temp", "out_epoch", "tag", "seq"]
+FIRING_COLUMNS = ["id", "window_start_s", "firing", "cnt", "n", "sum_temp", "max_temp", "out_epoch", "tag", "arrival"]
 
 
 class LateWindows(StatefulProcessor):
     """Tumbling windows per key with allowed lateness and refiring on late readings.
 
-    Input columns: ``seq``, ``epoch_s``, ``temperature``, ``temp_null`` (the temperature
-    was missing). Per window the map state holds the rows added so far (count, non-null
-    count, sum, maximum, last event time) and how often it fired. With ``wm`` the watermark
-    of the micro-batch and ``end`` the window end: ``wm < end`` adds the reading and the
-    window fires once the watermark reaches ``end`` (an event-time timer);
-    ``end <= wm < end + lateness`` adds it and fires again at once; otherwise the reading
-    is emitted with tag ``too_late`` and added nowhere. The state of a window is dropped
-    once the watermark passes ``end + lateness``.
+    Input columns: ``arrival``, ``epoch_s``, ``wm`` (the watermark before the arrival),
+    ``temperature``, ``temp_null`` (the temperature was missing). Per window the map state holds
+    the rows added so far (count, non-null count, sum, maximum, last event time) and how often it fired.
+    With ``end`` the window end: ``wm < end`` adds the reading, and the window fires once a watermark
+    reaches ``end``; ``end <= wm < end + lateness`` adds it and fires again at once; otherwise the
+    reading is emitted with tag ``too_late`` and added nowhere. A window is forgotten once the
+    watermark passes ``end + lateness``. What a firing holds depends on the readings' own watermarks
+    only; timers on Spark's watermark let windows of quiet keys fire.
     Output rows (``tag`` ``fired`` or ``too_late``): see ``FIRING_COLUMNS``.
     """
 
@@ -258,70 +258,209 @@ class LateWindows(StatefulProcessor):
             "cnt long, n long, total double, has_total boolean, top double, last long, fired long",
         )
 
-    def _row(self, key, start, w, tag="fired", seq=None):
+    def _row(self, key, start, w):
         cnt, n, total, has_total, top, last, fired = w
-        out_epoch = last if cnt == 1 else last + 1
-        return [key[0], start, fired, cnt, n, total if has_total else None, top, out_epoch, tag, seq]
+        return [key[0], start, fired, cnt, n, total if has_total else None, top, last if cnt == 1 else last + 1, "fired", None]
 
     def _emit(self, rows):
         frame = pd.DataFrame(rows, columns=FIRING_COLUMNS)
-        for c in ("window_start_s", "firing", "cnt", "n", "out_epoch", "seq"):
+        for c in ("window_start_s", "firing", "cnt", "n", "out_epoch", "arrival"):
             frame[c] = frame[c].astype("Int64")
         return frame
 
+    def _advance(self, key, held: dict, wm: int, out: list) -> int:
+        """Fire and forget what a watermark has passed; returns the next watermark at which something is due."""
+        due = 2**62
+        for start, w in list(held.items()):
+            end = start + self.size
+            if not w[6] and wm >= end:
+                held[start] = w = (*w[:6], 1)
+                out.append(self._row(key, start, w))
+            if wm >= end + self.lateness:
+                del held[start]
+            else:
+                due = min(due, end + self.lateness if w[6] else end)
+        return due
+
+    def _keep(self, before: dict, held: dict) -> None:
+        for start in before.keys() - held.keys():
+            self.windows.removeKey((start,))
+        for start, w in held.items():
+            if before.get(start) != w:
+                self.windows.updateValue((start,), w)
+            if start not in before:
+                self.handle.registerTimer((start + self.size) * 1000 - 1)
+                self.handle.registerTimer((start + self.size + self.lateness) * 1000 - 1)
+
+    def _held(self) -> dict:
+        return {start: tuple(w) for (start,), w in self.windows.iterator()} if self.windows.exists() else {}
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _batch(rows)
+        batch = _batch(rows, "arrival")
+        batch = batch[batch["arrival"] >= 0] if len(batch) else batch
         if batch.empty:
             return
-        wm = timerValues.getCurrentWatermarkInMs()
-        wm = None if wm <= 0 else wm // 1000
-        out = []
-        if wm is not None and self.windows.exists():
-            # Rows of a batch are handled before its timers: fire the windows the watermark
-            # has already closed, with the rows they held before this batch.
-            for (start,), w in list(self.windows.iterator()):
-                if w[6] == 0 and wm >= start + self.size:
-                    w = (*w[:6], 1)
-                    self.windows.updateValue((start,), w)
-                    out.append(self._row(key, start, w))
-        for seq, e, t, missing in zip(batch["seq"], batch["epoch_s"], batch["temperature"], batch["temp_null"]):
-            e = int(e)
+        before = self._held()
+        held, out, due = dict(before), [], -(2**62)
+        columns = (batch[c].tolist() for c in ("arrival", "epoch_s", "wm", "temperature", "temp_null"))
+        for arrival, e, wm, t, missing in zip(*columns):
+            if wm >= due:
+                due = self._advance(key, held, wm, out)
             start = e - e % self.size
             end = start + self.size
-            if wm is not None and wm >= end + self.lateness:
-                out.append([key[0], start, None, None, None, None, None, e, "too_late", int(seq)])
+            if wm >= end + self.lateness:
+                out.append([key[0], start, None, None, None, None, None, e, "too_late", arrival])
                 continue
-            w = self.windows.getValue((start,)) if self.windows.containsKey((start,)) else (0, 0, 0.0, False, None, e, 0)
-            cnt, n, total, has_total, top, last, fired = w
+            cnt, n, total, has_total, top, last, fired = held.get(start, (0, 0, 0.0, False, None, e, 0))
             cnt, last = cnt + 1, e
             if not missing:
-                t = float(t)
                 n, total, has_total = n + 1, total + t, True
                 top = t if top is None or t != t or (top == top and t > top) else top
-            if cnt == 1 and fired == 0:
-                self.handle.registerTimer(end * 1000 - 1)
-                self.handle.registerTimer((end + self.lateness) * 1000 - 1)
-            if wm is not None and wm >= end:
-                fired += 1
-                out.append(self._row(key, start, (cnt, n, total, has_total, top, last, fired)))
-            self.windows.updateValue((start,), (cnt, n, total, has_total, top, last, fired))
+            fired += wm >= end
+            held[start] = w = (cnt, n, total, has_total, top, last, fired)
+            due = min(due, end + self.lateness if fired else end)
+            if wm >= end:
+                out.append(self._row(key, start, w))
+        self._keep(before, held)
         if out:
             yield self._emit(out)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        at = expiredTimerInfo.getExpiryTimeInMs() + 1
-        end = at // 1000
-        start = end - self.size
-        if self.windows.containsKey((start,)):
-            w = self.windows.getValue((start,))
-            if w[6] == 0:
-                w = (*w[:6], 1)
-                self.windows.updateValue((start,), w)
-                yield self._emit([self._row(key, start, w)])
-        # The timer that closes this window also frees the one whose lateness ends now.
-        start = end - self.lateness - self.size
-        if self.windows.containsKey((start,)):
-            self.windows.removeKey((start,))
+        before, out = self._held(), []
+        held = dict(before)
+        self._advance(key, held, (expiredTimerInfo.getExpiryTimeInMs() + 1) // 1000, out)
+        self._keep(before, held)
+        if out:
+            yield self._emit(out)
+
+    def close(self) -> None:
+        pass
+
+
+class MovingFrames(StatefulProcessor):
+    """Each row once, in event-time order, with the count and mean of it and up to ``preceding`` rows before it.
+
+    Input columns as for :class:`LateWindows`. A row behind its own watermark is dropped. The
+    others wait until the watermark reaches them, when no earlier row can come any more. State: the
+    waiting rows, the temperatures of the last ``preceding`` rows given out, and how many there were.
+    Output: ``id string, rn long, arrival long, epoch_s long, cnt long, avg_temp double, n long`` with ``n``
+    the temperatures in the frame (``avg_temp`` means nothing where it is 0).
+    """
+
+    def __init__(self, preceding: int = 2):
+        self.preceding = preceding
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.count = handle.getValueState("count", "n long")
+        self.tail = handle.getListState("tail", "temperature double, missing boolean")
+        self.waiting = handle.getListState("waiting", "epoch_s long, arrival long, temperature double, missing boolean")
+
+    def _release(self, key, held: list[tuple], watermark: int) -> Iterator[pd.DataFrame]:
+        held.sort(key=lambda r: r[:2])
+        ready = [r for r in held if r[0] <= watermark]
+        if len(ready) < len(held):
+            self.waiting.put(held[len(ready):])
+            self.handle.registerTimer(held[len(ready)][0] * 1000)
+        else:
+            self.waiting.clear()
+        if not ready:
+            return
+        done = self.count.get()[0] if self.count.exists() else 0
+        frame = [tuple(r) for r in self.tail.get()] if self.tail.exists() else []
+        out = []
+        for rn, (epoch, arrival, t, missing) in enumerate(ready, done + 1):
+            frame = [*frame[-self.preceding :], (t, missing)] if self.preceding else [(t, missing)]
+            temps = [v for v, m in frame if not m]
+            out.append((key[0], rn, arrival, epoch, len(frame), sum(temps) / max(1, len(temps)), len(temps)))
+        self.count.update((done + len(ready),))
+        if self.preceding:
+            self.tail.put(frame[-self.preceding :])
+        yield pd.DataFrame(out, columns=["id", "rn", "arrival", "epoch_s", "cnt", "avg_temp", "n"])
+
+    def _held(self) -> list[tuple]:
+        return [tuple(r) for r in self.waiting.get()] if self.waiting.exists() else []
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _batch(rows, "arrival")
+        batch = batch[batch["arrival"] >= 0] if len(batch) else batch
+        if batch.empty:
+            return
+        kept = batch[batch["epoch_s"] >= batch["wm"]]
+        new = zip(*(kept[c].tolist() for c in ("epoch_s", "arrival", "temperature", "temp_null")))
+        yield from self._release(key, self._held() + list(new), int(batch["wm"].iloc[-1]))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._release(key, self._held(), timerValues.getCurrentWatermarkInMs() // 1000)
+
+    def close(self) -> None:
+        pass
+
+
+class CountWindows(StatefulProcessor):
+    """Every ``slide`` arrivals of a key, the sum over its last ``size`` arrivals.
+
+    Input: ``seq``, ``temperature``, ``temp_null``. State: how many arrivals there were, and a ring of
+    the last ``size`` of them. Output: ``id string, row_no long, cnt long, first_seq long, last_seq
+    long, sum_temp double, n long`` with ``n`` the temperatures in the window.
+    """
+
+    def __init__(self, size: int, slide: int):
+        self.size, self.slide = size, slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+        self.ring = handle.getListState("ring", "seq long, temperature double, missing boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _batch(rows)
+        if batch.empty:
+            return
+        done = self.count.get()[0] if self.count.exists() else 0
+        held = [tuple(r) for r in self.ring.get()] if self.ring.exists() else []
+        first = done - len(held)
+        held += zip(*(batch[c].tolist() for c in ("seq", "temperature", "temp_null")))
+        total, out = done + len(batch), []
+        for row_no in range((done // self.slide + 1) * self.slide, total + 1, self.slide):
+            window = held[max(0, row_no - self.size - first) : row_no - first]
+            temps = [t for _, t, missing in window if not missing]
+            out.append((key[0], row_no, len(window), window[0][0], window[-1][0], float(sum(temps)), len(temps)))
+        self.count.update((total,))
+        self.ring.put(held[-self.size :])
+        if out:
+            yield pd.DataFrame(out, columns=["id", "row_no", "cnt", "first_seq", "last_seq", "sum_temp", "n"])
+
+    def close(self) -> None:
+        pass
+
+
+class StatusChanges(StatefulProcessor):
+    """Retract changelog of each key's current status.
+
+    Input: ``seq``, ``status``. A key's first status is added; another one later retracts the old and
+    adds the new; the same one says nothing. State: the last status given out.
+    Output: ``seq long, is_add boolean, id string, status string``.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "status string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _batch(rows)
+        if batch.empty:
+            return
+        last = before = self.last.get()[0] if self.last.exists() else None
+        changed = batch[batch["status"] != batch["status"].shift(1, fill_value=last)]
+        out = []
+        for seq, status in zip(changed["seq"].tolist(), changed["status"].tolist()):
+            if last is not None:
+                out.append((seq, False, key[0], last))
+            out.append((seq, True, key[0], status))
+            last = status
+        if last != before:
+            self.last.update((last,))
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "is_add", "id", "status"])
 
     def close(self) -> None:
         pass

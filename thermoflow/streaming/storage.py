@@ -29,3 +29,16 @@ def versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
 
 def version_path(folder: str, version: int, prefix: str = "v=") -> str:
     return f"{folder.rstrip('/')}/{prefix}{version}"
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    fs, path = _fs(spark, folder)
+    return fs.exists(path)
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> None:
+    """Let a finished folder appear under its final name in one step, as Spark does with its checkpoints."""
+    fs, target = _fs(spark, final)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_fs(spark, staged)[1], target):
+        raise OSError(f"could not rename {staged} to {final}")
