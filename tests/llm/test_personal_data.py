@@ -102,6 +102,30 @@ def test_tagger_adds_short_phones_and_spelled_out_addresses():
         assert found(clean)[1] <= 3
 
 
+def test_lists_book_numbers_and_codes_are_left_alone():
+    draw = random.Random(5)
+    values = [v for i in range(200) for v in (phone(draw), f"anna.{i}@mail{i % 9}.example.com", "4111 1111 1111 1111")]
+    texts = [sentence(draw, v) for v in values]
+    tagger = pii.train_tagger([(t, pii.base_spans(t)) for t in texts])
+    n = draw.randint
+    makers = [
+        lambda: f"The values were {' '.join(str(n(10, 99)) for _ in range(5))} in the last five runs",
+        lambda: f"See ISBN 978-{n(0, 9)}-{n(10, 99)}-{n(100000, 999999)}-{n(0, 9)} for a longer account of this",
+        lambda: f"Your order {n(100, 999)}-{n(10**6, 10**7)}-{n(10**6, 10**7)} has left the warehouse today",
+        lambda: f"The digest {n(2**70, 2**80):x} belongs to the old build and may go",
+    ]
+    for make in makers:
+        texts = [make() for _ in range(100)]
+        found = pii.add_spans(texts, [[] for _ in texts], tagger)
+        assert sum(map(bool, found)) <= 2, [(t, f) for t, f in zip(texts, found, strict=True) if f][:3]
+
+
+def test_very_long_digit_runs():
+    assert pii.base_spans("0" * 5000 + "1.1.1.1") == [("ip", 0, 5007)]
+    assert [s for s in pii.base_spans("9" * 5000 + ".1.1.1") if s[0] == "ip"] == []
+    assert pii.base_spans("1.2.3." + "0" * 9000) == [("ip", 0, 9006)]
+
+
 def test_windows_are_reconciled_over_the_whole_text():
     found = [(1.0, ("phone", 0, 10)), (3.0, ("phone", 5, 20)), (2.5, ("card", 18, 30)), (1.0, ("phone", 40, 50)), (1.0, ("phone", 0, 10))]
     assert pii.reconcile(found, []) == [("phone", 0, 10), ("card", 18, 30), ("phone", 40, 50)]

@@ -19,9 +19,8 @@ BYTE_BPE = "byte_bpe_50k.json"
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of at most 4096 tokens."""
-    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer_spec(WORD_BPE), capacity=4096, end_id=1)
-    return packing.pack(pieces.drop("ids"), capacity=4096).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_spec(WORD_BPE), capacity=4096, end_id=1, ids=False)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def token_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:

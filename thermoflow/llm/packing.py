@@ -23,17 +23,35 @@ from thermoflow.llm.tasks import once, partition_id, portions, worker_state
 from thermoflow.llm.word_encoding import library_encoder
 from thermoflow.session import job_folder
 
-PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long, ids binary"
+PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long"
 RANK_BITS = 44
 
 
+class Ranks:
+    """Numbers the pieces of each length within one task, from 0."""
+
+    def __init__(self, capacity: int):
+        self.seen = np.zeros(capacity + 1, dtype=np.int64)
+
+    def add(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The batch with its task (``_task``) and each piece's number (``_nth``)."""
+        sizes = batch.column("length").to_numpy(zero_copy_only=False)
+        order = np.argsort(sizes, kind="stable")
+        ordered = sizes[order]
+        nth = np.empty(len(sizes), dtype=np.int64)
+        nth[order] = np.arange(len(sizes)) - np.searchsorted(ordered, ordered) + self.seen[ordered]
+        self.seen += np.bincount(sizes, minlength=len(self.seen))
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(sizes), partition_id())), pa.array(nth)],
+                                          [*batch.schema.names, "_task", "_nth"])
+
+
 def token_pieces(documents: DataFrame, spec: str, capacity: int = 4096, end_id: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", ids: bool = True, ranks: bool = False) -> DataFrame:
     """Tokenize documents and cut those longer than ``capacity`` into full pieces and a rest.
 
     Returns one row per piece: the id column, ``piece`` from 0, ``start`` (ids before it),
-    ``length``, ``ids_crc32`` and ``ids`` (little-endian unsigned 32-bit). Every document
-    ends with ``end_id``, so null and empty texts give one piece of length 1. Rows with
+    ``length``, ``ids_crc32`` and, if asked for, ``ids`` (little-endian unsigned 32-bit) and
+    the ranks that :func:`pack_documents` needs. Every document ends with ``end_id``, so null and empty texts give one piece of length 1. Rows with
     null or repeated ids are documents of their own; other columns are left out.
     """
     state = worker_state(documents.sparkSession, spec=spec)
@@ -41,22 +59,24 @@ def token_pieces(documents: DataFrame, spec: str, capacity: int = 4096, end_id:
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches):
-        encoder = once(state, "encoder", lambda s: library_encoder(s["spec"]))
+        encoder, numbers = once(state, "encoder", lambda s: library_encoder(s["spec"])), Ranks(capacity)
         for part, texts in portions(batches, "text"):
             rows, cuts = [], []
-            for i, ids in enumerate(encoder.encode(texts)):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    some = ids[at : at + 4 * capacity]
+            for i, coded in enumerate(encoder.encode(texts)):
+                coded += end
+                for piece, at in enumerate(range(0, len(coded), 4 * capacity)):
+                    some = coded[at : at + 4 * capacity]
                     rows.append(i)
-                    cuts.append((piece, at // 4, len(some) // 4, zlib.crc32(some), some))
+                    cuts.append((piece, at // 4, len(some) // 4, zlib.crc32(some), some if ids else None))
             columns = [pa.array(c, t) for c, t in zip(zip(*cuts, strict=True), (
                 pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *columns],
+            out = pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *columns],
                                              [id_col, "piece", "start", "length", "ids_crc32", "ids"])
+            out = out if ids else out.select(out.schema.names[:-1])
+            yield numbers.add(out) if ranks else out
 
-    id_type = documents.schema[id_col].dataType.simpleString()
-    return docs.mapInArrow(cut, f"`{id_col}` {id_type}, {PIECE_COLUMNS}")
+    columns = PIECE_COLUMNS + ", ids binary" * ids + ", _task long, _nth long" * ranks
+    return docs.mapInArrow(cut, f"`{id_col}` {documents.schema[id_col].dataType.simpleString()}, {columns}")
 
 
 def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
@@ -111,31 +131,34 @@ def _places(layouts: list[tuple[int, list[int]]]) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to every row of ``pieces``.
 
-    ``length`` must lie between 1 and ``capacity``. Columns named like the two new ones
-    are replaced; all others, null ids and repeated rows included, are kept. An empty
-    table stays empty. The pieces are written once to the shared job folder, because each
-    row's rank counts the rows of its length in earlier tasks and in its own.
+    ``length`` must lie between 1 and ``capacity``. Columns named like the two new ones, or
+    ``_task`` and ``_nth``, are left out; all others, null ids and repeated rows included, are kept. An empty
+    table stays empty.
     """
-    spark = pieces.sparkSession
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "_task", "_nth")]
+    source = pieces.drop("sequence_id", "offset", "_task", "_nth")
 
     def number(batches):
-        task, seen = partition_id(), np.zeros(capacity + 1, dtype=np.int64)
+        numbers = Ranks(capacity)
         for batch in batches:
-            sizes = batch.column("length").to_numpy(zero_copy_only=False)
-            order = np.argsort(sizes, kind="stable")
-            ordered = sizes[order]
-            nth = np.empty(len(sizes), dtype=np.int64)
-            nth[order] = np.arange(len(sizes)) - np.searchsorted(ordered, ordered) + seen[ordered]
-            seen += np.bincount(sizes, minlength=capacity + 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(sizes), task)), pa.array(nth)],
-                                             [*batch.schema.names, "_task", "_nth"])
-
-    source = pieces.select(*(F.col(f"`{c}`") for c in kept))
+            yield numbers.add(batch)
+
     schema = StructType([*source.schema.fields, StructField("_task", LongType()), StructField("_nth", LongType())])
+    return _place(source.mapInArrow(number, schema), capacity)
+
+
+def pack_documents(documents: DataFrame, spec: str, capacity: int = 4096, end_id: int = 1,
+                   id_col: str = "doc_id", text_col: str = "text", ids: bool = True) -> DataFrame:
+    """The pieces of :func:`token_pieces` with their places as in :func:`pack`, tokenized and numbered in one step."""
+    return _place(token_pieces(documents, spec, capacity, end_id, id_col, text_col, ids, ranks=True), capacity)
+
+
+def _place(ranked: DataFrame, capacity: int) -> DataFrame:
+    """Places of pieces numbered by :class:`Ranks`. They are written once to the shared job folder, because
+    each row's rank counts the rows of its length in earlier tasks and in its own."""
+    spark, kept = ranked.sparkSession, [c for c in ranked.columns if c not in ("_task", "_nth")]
     path = f"{job_folder(spark, 'packing')}/pieces"
-    source.mapInArrow(number, schema).write.option("compression", "zstd").parquet(path)
-    numbered = spark.read.schema(schema).parquet(path)
+    ranked.write.option("compression", "zstd").parquet(path)
+    numbered = spark.read.schema(ranked.schema).parquet(path)
 
     per_task = numbered.groupBy("_task", "length").agg(F.count("*").alias("_n"))
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("_n").alias("n")).collect()}

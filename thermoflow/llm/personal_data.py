@@ -26,7 +26,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-DIGITS = re.compile(r"[0-9]")
+DIGITS, DIGITS_RUN = re.compile(r"[0-9]"), re.compile(r"[0-9]+")
 #: At and dot signs that are spelled out, bracketed or set apart: "anna (at) example dot com", "10[.]0[.]0[.]1".
 AT = re.compile(r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| at | ?@ ?", re.IGNORECASE)
 DOT = re.compile(r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot | \. ", re.IGNORECASE)
@@ -44,6 +44,7 @@ SURE_ADDRESS = address(SURE.pattern)
 #: Every span holds one of these. A bare "at" is none: "more at example.com" names a site.
 MARKS = re.compile(r"[0-9@]|[\[({<] ?[Aa][Tt] ?[\])}>]|[\[({< ][Dd][Oo][Tt][\])}> ]|[\[({<]\.[\])}>]")
 DATE = re.compile(r"(?:(?:19|20)[0-9]{2}([ .-])(?:(?:19|20)[0-9]{2}|[01]?[0-9]\1[0-3]?[0-9])|[0-3]?[0-9]([ .-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
+PART_BEFORE, PART_AFTER = re.compile(r"\w$|[0-9][-.]$"), re.compile(r"\w|[-.][0-9]")
 WINDOW, STRIDE = 96, 48
 Span = tuple[str, int, int]
 
@@ -67,7 +68,7 @@ def base_spans(text: str) -> list[Span]:
         at = text.find("@", max(at + 1, end))
     if not DIGITS.search(text):
         return spans
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(n) < 4 and int(n or 0) < 256 for n in (p.lstrip("0") for p in m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = "".join(DIGITS.findall(m[0]))
@@ -78,14 +79,28 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
-def plausible(kind: str, value: str) -> bool:
+def phone_shaped(value: str) -> bool:
+    """Whether digits are grouped as in phone numbers, not as in ISBNs, dates and lists of small numbers."""
+    groups = DIGITS_RUN.findall(value)
+    digits = "".join(groups)
+    pairs = all(len(g) <= 2 for g in groups)
+    return (
+        8 <= len(digits) <= 15 and 1 < len(groups) and len(groups[-1]) > 1 and max(map(len, groups)) <= 8
+        and re.fullmatch(r"[(0-9][ ().0-9-]+[0-9]", value) is not None and not DATE.match(value)
+        and (not pairs or value.startswith(("0", "(0"))) and not (len(digits) == 13 and digits.startswith(("978", "979")))
+    )
+
+
+def plausible(kind: str, text: str, start: int, end: int) -> bool:
     """Whether a tagged string can be of its kind at all; only these are added."""
-    digits = "".join(DIGITS.findall(value))
+    value = text[start:end]
+    if kind in ("card", "phone") and (PART_BEFORE.search(text[max(0, start - 2) : start]) or PART_AFTER.match(text, end)):
+        return False  # a part of a longer number or code
     if kind == "card":
-        return 13 <= len(digits) <= 19 and passes_luhn(digits) and digits.strip("0") != ""
+        digits = "".join(DIGITS.findall(value))
+        return re.fullmatch(r"[0-9]+(?:[ .-][0-9]+)*", value) is not None and 13 <= len(digits) <= 19 and passes_luhn(digits) and digits.strip("0") != ""
     if kind == "phone":
-        shaped = re.fullmatch(r"[(0-9][ ().0-9-]+[0-9]", value) is not None and len(value) > len(digits)
-        return 8 <= len(digits) <= 15 and shaped and not DATE.match(value)
+        return phone_shaped(value)
     plain = DOT.sub(".", AT.sub("@", value) if kind == "email" else value)
     return MARKS.search(value) is not None and (kind, 0, len(plain)) in base_spans(plain)
 
@@ -114,7 +129,8 @@ def other_writings(text: str, span: Span, draw: random.Random) -> list[tuple[str
             put(local, "phone")
             put(re.sub(r"[() ]+", draw.choice("-. "), local).strip("-. "), "phone")
         groups = draw.choice([(3, 3, 3), (3, 2, 2, 2), (2, 3, 2, 2), (4, 4), (4, 4), (2, 2, 2, 2, 2), (3, 3, 4)])
-        put(draw.choice("  -.").join(str(draw.randrange(10 ** (g - 1), 10**g)) for g in groups), "phone")
+        first = "0" if groups[0] == 2 else ""
+        put(first + draw.choice("  -.").join(str(draw.randrange(10 ** (g - 1), 10**g)) for g in groups)[len(first) :], "phone")
     if kind == "email":
         for _ in range(2):
             name, domain = value.split("@")
@@ -197,7 +213,7 @@ def add_spans(texts: list[str], base: list[list[Span]], tagger: Tagger) -> list[
         for (n, offset), window in zip(places[at : at + 512], windows[at : at + 512], strict=True):
             for m in SURE_ADDRESS.finditer(window) if SURE.search(window) else ():
                 cut = m.start() == 0 and offset > 0 or m.end() == WINDOW and offset + WINDOW < len(texts[n])
-                if not cut and plausible("email", m[0]):
+                if not cut and plausible("email", window, *m.span()):
                     found.setdefault(n, []).append((100.0, ("email", offset + m.start(), offset + m.end())))
         firsts = np.argwhere((tags % 2 == 1))
         for row, start in firsts.tolist():
@@ -210,7 +226,7 @@ def add_spans(texts: list[str], base: list[list[Span]], tagger: Tagger) -> list[
             if kind == "email":
                 start, end = next((m.span() for m in ADDRESS.finditer(window) if m.start() < end and start < m.end()), (start, end))
             cut = start == 0 and offset > 0 or end == WINDOW and offset + WINDOW < len(texts[n])
-            if not cut and plausible(kind, window[start:end]):
+            if not cut and plausible(kind, texts[n], offset + start, offset + end):
                 found.setdefault(n, []).append((float(max(lead[row, start:end].mean(), 1e-3)), (kind, offset + start, offset + end)))
     order = KINDS.index
     return [sorted(b + reconcile(found[n], b), key=lambda s: (order(s[0]), s[1])) if n in found else b for n, b in enumerate(base)]

@@ -10,52 +10,50 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 
-import numpy as np
-
 #: Three white-space characters in a row, or two at the end, form tokens across our cuts.
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
-#: Words that the BPE model gets at a time; its time for a run grows faster than the run.
-RUN_WORDS = 16
-
-
-def is_plain(letters: str) -> bool:
-    """Whether a string is one run of Latin letters that stay letters when normalized and lower-cased."""
-    return letters.isalpha() and max(letters) < "\u0250" and "\u0130" not in letters
+#: A run of Latin letters (that stay letters when normalized and lower-cased), perhaps after a space, and marks
+#: that never merge with the letter before them.
+PLAIN = re.compile(r"""( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]*)""")
 
 
 def cut_words(text: str) -> list[str]:
-    """Cut before every space and line end; the pieces joined give the text back."""
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+    """Cut before every space and around every line end; the pieces joined give the text back."""
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
 class WordEncoder:
     """Texts to little-endian unsigned 32-bit ids, equal to encoding each text whole.
 
-    ``encode_words`` turns a list of strings into their ids as bytes. Texts that hold a
-    string of ``whole`` (special tokens), a NUL or a long run of white space are not cut.
+    ``encode_words`` turns a list of strings into their ids as bytes; ``encode_plain`` does so for runs of
+    Latin letters, with a space before them or not, if there is a faster way. Texts that hold a string of ``whole`` (special
+    tokens), a NUL or a long run of white space are not cut.
     When the cache holds ``limit`` words, those met in one portion only are forgotten, and
     all if that is not enough; this bounds its memory.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], whole: list[str], limit: int = 1_000_000):
-        self.encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], whole: list[str], limit: int = 500_000,
+                 encode_plain: Callable[[list[str]], list[bytes]] | None = None):
+        self.encode_words, self.encode_plain = encode_words, encode_plain or encode_words
         self.whole = ["\0", *whole]
         self.limit = limit
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         self.met_once: set[str] = set()
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words. A Latin letter never merges with the full stop or comma after it, so "word," reuses "word"."""
-        ended = [w for w in words if w[-1:] in (".", ",") and is_plain(w[-2:-1])]
-        stems = {w[:-1] for w in ended} | {".", ","}
-        missing = [w for w in {*words, *stems}.difference(ended) if w not in self.known]
-        self.met_once.update(missing)
-        for i in range(0, len(missing), 10_000):
-            some = missing[i : i + 10_000]
-            self.known.update(zip(some, self.encode_words(some), strict=True))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
+        """Encode new words. Marks after a word do not change its ids, so "word," reuses "word"."""
+        known, match = self.known, PLAIN.fullmatch
+        cut = {w: m.groups() for w in words if (m := match(w))}
+        stems = list({stem for stem, _ in cut.values() if stem not in known})
+        others = list({w for w in words if w not in cut}.union(marks for _, marks in cut.values() if marks not in known))
+        for i in range(0, len(others), 10_000):
+            known.update(zip(others[i : i + 10_000], self.encode_words(others[i : i + 10_000]), strict=True))
+        plain = dict(zip(stems, self.encode_plain(stems), strict=True))
+        for word, (stem, marks) in cut.items():
+            known[word] = (plain[stem] if stem in plain else known[stem]) + known[marks]
 
     def can_cut(self, text: str) -> bool:
         return not (any(w in text for w in self.whole) or LONG_SPACE.search(text))
@@ -67,6 +65,7 @@ class WordEncoder:
             for word in self.met_once if kept else ():
                 del kept[word]
             self.known, self.met_once = kept, set()
+            self.known[""] = b""
         distinct = set().union(*words)
         self.met_once -= distinct
         new = [w for w in distinct if w not in self.known]
@@ -90,10 +89,8 @@ def byte_letters() -> dict[str, int]:
 def library_encoder(spec: str) -> WordEncoder:
     """An encoder over a byte-level BPE of the tokenizers library, without added special tokens, truncation and padding.
 
-    New runs of Latin letters are encoded several at a time, which saves most of the time
-    that single words take. Their ids are told apart by the mark that the vocabulary puts
-    at the start (a space) or end of each word. Where spaces start words, no merge joins
-    two of them, and the library's BPE model alone gives the ids.
+    A run of Latin letters is one word to the split pattern, so the normalizer and the BPE model alone
+    give its ids. A vocabulary that marks the ends of words drops the spaces between them.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -102,34 +99,18 @@ def library_encoder(spec: str) -> WordEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     told = json.loads(spec)
-    suffix = told["model"].get("end_of_word_suffix")
-    space = next(letter for letter, byte in byte_letters().items() if byte == ord(" "))
-    vocabulary = tokenizer.get_vocab()
-    marked = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-    marked[[i for token, i in vocabulary.items() if (token.endswith(suffix) if suffix else token.startswith(space))]] = True
-
+    drops_spaces = bool(told["model"].get("end_of_word_suffix"))
     letters = {byte: letter for letter, byte in byte_letters().items()}
+    tokenize, normalizer = tokenizer.model.tokenize, tokenizer.normalizer
 
-    def encode_all(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_plain(words: list[str]) -> np.ndarray:
-        if suffix or tokenizer.normalizer:
-            return encode_all(["".join(words)])[0]
-        runs = ("".join(words[i : i + RUN_WORDS]) for i in range(0, len(words), RUN_WORDS))
-        tokens = (tokenizer.model.tokenize(r.encode().decode("latin-1").translate(letters)) for r in runs)
-        return np.array([t.id for some in tokens for t in some], dtype="<u4")
+    def encode_plain(words: list[str]) -> list[bytes]:
+        joined = "\0".join([w.lstrip(" ") for w in words] if drops_spaces else words)
+        joined = normalizer.normalize_str(joined) if normalizer else joined
+        spelled = joined.encode().decode("latin-1").translate(letters).split(letters[0]) if words else []
+        ids = {w: array("I", [t.id for t in tokenize(w)]).tobytes() for w in set(spelled)}
+        return [ids[w] for w in spelled]
 
     def encode_words(words: list[str]) -> list[bytes]:
-        plain = [w for w in words if w[:1] == " " and is_plain(w[1:])]
-        ids = encode_plain(plain)
-        marks = np.flatnonzero(marked[ids])
-        bounds = [0, *(marks + 1).tolist()] if suffix else [*marks.tolist(), len(ids)]
-        packed, known = ids.tobytes(), {}
-        if len(bounds) == len(plain) + 1:
-            known = {w: packed[4 * a : 4 * b] for w, a, b in zip(plain, bounds, bounds[1:], strict=False)}
-        others = [w for w in words if w not in known]
-        known.update((w, found.tobytes()) for w, found in zip(others, encode_all(others), strict=True))
-        return [known[w] for w in words]
-
-    return WordEncoder(encode_words, [t["content"] for t in told["added_tokens"]])
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    return WordEncoder(encode_words, [t["content"] for t in told["added_tokens"]], encode_plain=encode_plain)
