@@ -58,7 +58,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every piece of every document, with its sequence and place in it."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_spec(WORD_BPE), CAPACITY), CAPACITY)
+    return packing.pack_documents(docs, tokenizer_spec(WORD_BPE), CAPACITY)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
