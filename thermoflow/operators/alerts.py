@@ -24,10 +24,10 @@ def _not_nan(*cols: Column) -> Column:
 def jump_alerts(df: DataFrame, ko: KeyedOrder, threshold: float = 10.0, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """Rows whose temperature differs from the key's previous row by more than ``threshold``.
 
-    Rows with a null temperature are skipped and do not become anyone's previous row; rows
-    of a key at the same place of its order are one arrival. Returns ``*keep, id, prev_temp, temp``.
+    Rows with a null temperature are skipped and do not become anyone's previous row. A row stored
+    twice differs by nothing from its copy, so it alerts once at most. Returns ``*keep, id, prev_temp, temp``.
     """
-    readings = df.where(F.col("temperature").isNotNull()).dropDuplicates([*ko.keys, *ko.order])
+    readings = df.where(F.col("temperature").isNotNull())
     s = keyed_scan(readings, ko, rn=None, lag_cols=["temperature"], depth=1)
     prev, cur = F.col("temperature__lag1"), F.col("temperature")
     diff = F.abs(cur - prev)
@@ -58,7 +58,7 @@ def rise_alerts(
     strict rises between two falls, which a bounded temperature range keeps short.
     """
     gap = interval_s * 1_000_000
-    readings = df.where(F.col("temperature").isNotNull()).dropDuplicates([*ko.keys, *ko.order])
+    readings = df.where(F.col("temperature").isNotNull())
     s = keyed_scan(readings, ko, rn=None, lag_cols=["temperature"], depth=1)
     prev = F.coalesce(F.col("temperature__lag1"), F.lit(initial))
     cur = F.col("temperature")
@@ -76,16 +76,14 @@ def rise_alerts(
         rn=None,
         running=[Running("__run", "max", F.when(F.col("__fall"), F.col("__ord")), "before")],
     )
-    rises = marked.where(~F.col("__fall")).groupBy(*ko.keys, "__run").agg(
-        F.array_sort(F.collect_list("__a")).alias("__rises")
+    # The fall that ends a run belongs to it, so one grouping gives both its rises and its end.
+    runs = marked.groupBy(*ko.keys, "__run").agg(
+        F.array_sort(F.collect_list(F.when(~F.col("__fall"), F.col("__a")))).alias("__rises"),
+        F.min(F.when(F.col("__fall"), F.col("__a"))).alias("__end"),
     )
-    ends = marked.where(F.col("__fall")).select(
-        *[F.col(k).alias(f"__e_{k}") for k in ko.keys], F.col("__run").alias("__e_run"), F.col("__a").alias("__end")
-    )
-    on = [F.col(k) == F.col(f"__e_{k}") for k in ko.keys] + [F.col("__run").eqNullSafe(F.col("__e_run"))]
     # The horizon is one value for the whole input: a scalar subquery, planned once.
     h = df.select(F.max(F.unix_micros(clock))).scalar() if horizon is None else F.unix_micros(horizon)
-    runs = rises.join(ends, on, "left").withColumn("__h", h)
+    runs = runs.withColumn("__h", h)
     h = F.col("__h")
     end = F.coalesce(F.col("__end"), h)
 

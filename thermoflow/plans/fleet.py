@@ -24,6 +24,11 @@ def sensor_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.sensor_inventory(read_table(spark, folder, READINGS), read_table(spark, folder, STORED_TEMPS))
 
 
+def readings_without_id(spark: SparkSession, folder: str) -> DataFrame:
+    """How many readings the inventory leaves out because they name no sensor."""
+    return fleet.readings_without_id(read_table(spark, folder, READINGS))
+
+
 def sensor_usual_range(spark: SparkSession, folder: str) -> DataFrame:
     """Median and middle 90 % of each sensor's temperatures, to spot bad calibration."""
     return fleet.usual_range(read_table(spark, folder, READINGS))
@@ -34,6 +39,11 @@ def watermark_delay_advice(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.watermark_delay_advice(read_table(spark, folder, READINGS))
 
 
+def overall_watermark_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """The watermark delay that all sensors together need."""
+    return fleet.watermark_delay_advice(read_table(spark, folder, READINGS), per_sensor=False)
+
+
 # DuckDB statements over the same tables that give the same rows.
 
 JUMP_INCIDENTS_SQL = f"""

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoflow.operators.projections import HIGH, INVALID, MAIN
 from thermoflow.session import job_folder
 from thermoflow.sources.tables import MESSAGES, READINGS, stream_table, table_path
 from thermoflow.streaming import jobs
 
+
 def ingest_topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw messages into the typed reading table, quarantining bad ones."""
     base = job_folder(spark, "ingest_topic_to_table")
@@ -38,6 +40,16 @@ def sensor_status_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/changelog")
 
 
+def split_to_sinks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all readings into one sink per tag (main, high above 30 degrees, invalid); returns what the sinks hold."""
+    base = job_folder(spark, "split_to_sinks")
+    source = stream_table(spark, table_path(folder, READINGS))
+    folders = {tag: f"{base}/{tag}" for tag in (MAIN, HIGH, INVALID)}
+    jobs.split_readings(source, folders, f"{base}/checkpoint", available_now=True).awaitTermination()
+    held = [spark.read.parquet(path).select("seq", "id", "temperature", "tag") for path in folders.values()]
+    return held[0].unionByName(held[1]).unionByName(held[2])
+
+
 SENSOR_STATUS_CHANGELOG_SQL = """
 WITH arrivals AS (
     SELECT DISTINCT seq, id, CASE WHEN temperature IS NULL OR isnan(temperature) THEN 'invalid'

@@ -69,6 +69,12 @@ def src_csv_table(spark: SparkSession, folder: str, view: str = "readings_csv")
     return spark.table(table.view)
 
 
+def rejected_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many message values the CSV table of :func:`src_csv_table` rejects, by reason."""
+    table = lines.register_csv_table(_messages(spark, folder).select("value"), "readings_csv")
+    return table.rejected.groupBy(F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
+
+
 def src_topic_csv_table(spark: SparkSession, folder: str, view: str = "readings_topic_csv") -> DataFrame:
     """Each message read as one CSV record, coordinates kept, registered as ``view``."""
     msgs = _messages(spark, folder).select(*lines.COORDINATES, "value")

@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from thermoflow.functions.text import java_double_text
 from thermoflow.operators.changelog import UPSERT, apply_upserts, count_changes
+from thermoflow.operators.projections import tag_by_threshold
 from thermoflow.sinks import keyvalue, relational, search
 from thermoflow.sinks import topics as topic_sink
 from thermoflow.session import use_rocksdb_state
@@ -422,3 +423,10 @@ def split_by_tag(tagged: DataFrame, folders: dict[str, str], checkpoint: str, av
             batch.unpersist()
 
     return _start(tagged.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def split_readings(
+    readings: DataFrame, folders: dict[str, str], checkpoint: str, threshold: float = 30.0, available_now: bool = False
+) -> StreamingQuery:
+    """Write each reading to the folder of its tag (``main``, ``high`` or ``invalid``), reading each micro-batch once."""
+    return split_by_tag(tag_by_threshold(readings, threshold), folders, checkpoint, available_now)
