@@ -15,6 +15,8 @@ CASES = [
     (fleet.overheat_episodes, fleet.OVERHEAT_EPISODES_SQL),
     (fleet.sensor_inventory, fleet.SENSOR_INVENTORY_SQL),
     (fleet.watermark_delay_advice, fleet.WATERMARK_DELAY_ADVICE_SQL),
+    (fleet.minute_series, fleet.MINUTE_SERIES_SQL),
+    (fleet.hourly_exposure, fleet.HOURLY_EXPOSURE_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators.alerts import jump_alerts
 from thermoflow.operators.frames import arrival_order, event_order
 from thermoflow.operators.keyed_order import HOT_KEY_ROWS, KeyedOrder, Running, keyed_scan, micros_chunk
-from thermoflow.operators.lateness import with_watermark_by_seq
+from thermoflow.operators.lateness import in_calendar, with_watermark_by_seq
 from thermoflow.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -112,3 +112,44 @@ def watermark_delay_advice(readings: DataFrame, per_sensor: bool = True) -> Data
         F.min(F.when(F.col("lost") * 100 <= F.col("total"), F.col("lag"))).alias("delay_99"),
         F.min(F.when(F.col("lost") * 1000 <= F.col("total"), F.col("lag"))).alias("delay_999"),
     )
+
+
+def minute_series(readings: DataFrame, hold_s: int = 600) -> DataFrame:
+    """Every sensor on one grid of whole minutes: its last known temperature and that one's age, if below ``hold_s``.
+
+    Of the readings before each minute only the last can be carried on, so they are first
+    reduced to one per sensor and minute. Null and NaN temperatures are no known ones.
+    """
+    known = readings.where(F.col("epoch_s").isNotNull() & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+    last = F.max(F.struct("epoch_s", "seq", "temperature")).alias("r")
+    minute = F.col("epoch_s") + F.pmod(-F.col("epoch_s"), F.lit(60))
+    per_minute = known.groupBy("id", minute.alias("t")).agg(last)
+    reached = F.sequence("t", F.col("r.epoch_s") + (hold_s - 1), F.lit(60).cast("long"))
+    carried = per_minute.where(F.col("t") < F.col("r.epoch_s") + hold_s).select("id", F.explode(reached).alias("t"), "r")
+    series = carried.groupBy("id", "t").agg(F.max("r").alias("r"))
+    return series.select("id", F.timestamp_seconds("t").alias("minute_ts"), "r.temperature", (F.col("t") - F.col("r.epoch_s")).alias("age_s"))
+
+
+def hourly_exposure(readings: DataFrame, limit: float = 30.0, hold_s: int = 600) -> DataFrame:
+    """Per sensor and hour, how long a temperature is known, its mean over that time, and the time above ``limit``.
+
+    A reading holds until the sensor's next one, but at most ``hold_s``, which is less than an hour. So
+    only readings of the same hour, and the first ones of the next, can end it; these are
+    sent along, and no task holds more than a sensor's hour. Of readings at one second the last arrival counts.
+    """
+    finite = readings.where(F.col("epoch_s").isNotNull() & (F.abs("temperature") < float("inf")))
+    seconds = finite.groupBy("id", "epoch_s").agg(F.max_by("temperature", "seq").alias("temperature"))
+    hour = F.col("epoch_s") - F.pmod("epoch_s", F.lit(3600))
+    early = F.col("epoch_s") - hour < hold_s
+    placed = seconds.select("*", F.explode(F.when(early, F.array(hour, hour - 3600)).otherwise(F.array(hour))).alias("h"))
+    following = F.lead("epoch_s").over(Window.partitionBy("id", "h").orderBy("epoch_s"))
+    held = placed.withColumn("until", F.least(F.coalesce(following, F.col("epoch_s") + hold_s), F.col("epoch_s") + hold_s))
+    own = held.where(F.col("epoch_s") < F.col("h") + 3600)
+    end = F.col("h") + 3600
+    parts = F.array(
+        F.struct(F.col("h").alias("hour"), (F.least("until", end) - F.col("epoch_s")).alias("s")),
+        F.struct(end.alias("hour"), (F.col("until") - end).alias("s")))
+    pieces = own.select("id", "temperature", F.inline(parts)).where((F.col("s") > 0) & in_calendar("hour"))
+    return pieces.groupBy("id", F.timestamp_seconds("hour").alias("hour_start")).agg(
+        F.sum("s").alias("covered_s"), (F.sum(F.col("temperature") * F.col("s")) / F.sum("s")).alias("mean_temp"),
+        F.sum(F.when(F.col("temperature") > limit, F.col("s")).otherwise(0)).alias("hot_s"))

@@ -39,6 +39,16 @@ def watermark_delay_advice(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.watermark_delay_advice(read_table(spark, folder, READINGS))
 
 
+def minute_series(spark: SparkSession, folder: str) -> DataFrame:
+    """All sensors on one grid of minutes, each with its last known temperature of the past 10 minutes."""
+    return fleet.minute_series(read_table(spark, folder, READINGS))
+
+
+def hourly_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean temperature per hour weighted by time, and the time above 30 degrees, so that bursts of readings do not count more."""
+    return fleet.hourly_exposure(read_table(spark, folder, READINGS))
+
+
 def overall_watermark_delay(spark: SparkSession, folder: str) -> DataFrame:
     """The watermark delay that all sensors together need."""
     return fleet.watermark_delay_advice(read_table(spark, folder, READINGS), per_sensor=False)
@@ -92,3 +102,21 @@ SELECT id, count(*) AS arrivals, count(*) FILTER (lag > 0) AS behind, max(lag) A
        min(lag) FILTER (lost * 100 <= total) AS delay_99, min(lag) FILTER (lost * 1000 <= total) AS delay_999
 FROM c GROUP BY id
 """
+
+MINUTE_SERIES_SQL = """
+WITH r AS (SELECT * FROM sensor_readings WHERE epoch_s IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+     m AS (SELECT id, epoch_s, seq, temperature, unnest(generate_series(0, 9)) * 60 + CAST(ceil(epoch_s / 60.0) AS BIGINT) * 60 AS t FROM r),
+     n AS (SELECT *, row_number() OVER (PARTITION BY id, t ORDER BY epoch_s DESC, seq DESC) AS n FROM m WHERE t < epoch_s + 600)
+SELECT id, to_timestamp(t) AS minute_ts, temperature, t - epoch_s AS age_s FROM n WHERE n = 1
+"""
+
+HOURLY_EXPOSURE_SQL = """
+WITH r AS (SELECT id, epoch_s, max_by(temperature, seq) AS temperature FROM sensor_readings
+           WHERE epoch_s IS NOT NULL AND isfinite(temperature) GROUP BY ALL),
+     s AS (SELECT *, least(epoch_s + 600, coalesce(lead(epoch_s) OVER (PARTITION BY id ORDER BY epoch_s), epoch_s + 600)) AS until FROM r),
+     h AS (SELECT *, (epoch_s // 3600 + unnest([0, 1])) * 3600 AS hour FROM s),
+     p AS (SELECT *, least(until, hour + 3600) - greatest(epoch_s, hour) AS secs FROM h)
+SELECT id, to_timestamp(hour) AS hour_start, CAST(sum(secs) AS BIGINT) AS covered_s, sum(temperature * secs) / sum(secs) AS mean_temp,
+       coalesce(CAST(sum(secs) FILTER (temperature > 30) AS BIGINT), 0) AS hot_s
+FROM p WHERE secs > 0 GROUP BY ALL
+"""
