@@ -27,6 +27,21 @@ def test_recall_over_shards(spark, monkeypatch):
     assert np.mean([len(set(found[q]) & set(want[q])) / 10 for q in want]) > 0.95
 
 
+def test_results_to_merge_do_not_grow_with_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 50)
+    monkeypatch.setattr(neighbours, "LARGEST_SHARD", 50)
+    monkeypatch.setattr(neighbours, "SHARD_GROUPS", 4)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 15)
+    data = np.random.default_rng(5).normal(size=(1000, 8)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    index = neighbours.build_index(df, k=5)
+    assert index.count() == 20
+    asked = df.where("vec_id % 20 = 0").selectExpr("vec_id AS id", "embedding AS vector")
+    found = neighbours.search_shards(index, neighbours.query_blocks(asked), k=5)
+    assert found.count() == 50 * 5 * 4
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+
+
 def test_odd_vectors(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [nan, 1.0]), (4, [None, 1.0]), (None, [1.0, 1.0]),

@@ -5,6 +5,11 @@ hash, and each shard gets a hierarchical navigable small-world graph: flat array
 neighbour numbers per layer, nodes of higher layers first. Many nodes or queries move
 through the graph together, one numpy step at a time. Every query visits all shards, whose
 results are scored exactly and merged.
+
+Shards grow with the table up to ``LARGEST_SHARD`` vectors, and larger ones are searched more
+widely. Blocks of queries meet the shards in place, without a copy for each shard: a task
+takes one block through a group of shards and keeps only the best results. Memory, shuffles
+and disk space so stay in proportion to the table.
 """
 
 from __future__ import annotations
@@ -17,6 +22,10 @@ from pyspark.sql import functions as F
 from thermoflow.session import materialize
 
 SHARD_VECTORS = 8192
+LARGEST_SHARD = 32768
+#: Groups of shards; each gives at most k results for a query.
+SHARD_GROUPS = 16
+BLOCK_QUERIES = 4096
 LINKS = 16
 BUILD_WIDTH = 64
 SEARCH_WIDTH = 128
@@ -154,10 +163,11 @@ def build_index(vectors: DataFrame, k: int, id_col: str = "vec_id", vector_col:
     copies = Window.partitionBy(vector_col).orderBy(id_col)
     few = vectors.withColumn("_copy", F.dense_rank().over(copies)).where(F.col("_copy") <= k + 1)
     distinct = materialize(few.groupBy(vector_col).agg(F.sort_array(F.collect_set(id_col)).alias("ids")))
-    shards = max(1, -(-distinct.count() // SHARD_VECTORS))
+    count = distinct.count()
+    shards = max(1, -(-count // max(SHARD_VECTORS, min(LARGEST_SHARD, count // SHARD_GROUPS))))
 
     def build(table: pa.Table) -> pa.Table:
-        data = np.array(table.column("vector").to_pylist(), dtype=np.float32)
+        data = table.column("vector").combine_chunks().flatten().to_numpy().astype(np.float32).reshape(table.num_rows, -1)
         graph = Graph.build(data)
         return pa.table({
             "shard": table.column("shard")[:1], "vectors": pa.array([data.tobytes()]),
@@ -165,9 +175,9 @@ def build_index(vectors: DataFrame, k: int, id_col: str = "vec_id", vector_col:
             "sizes": pa.array([[x for layer in graph.layers for x in layer.shape]], pa.list_(pa.int32())),
             "links": pa.array([b"".join(layer.tobytes() for layer in graph.layers)])})
 
-    dealt = distinct.select(F.pmod(F.xxhash64(vector_col), F.lit(shards)).alias("shard"), F.col(vector_col).alias("vector"), "ids")
-    return materialize(dealt.groupBy("shard").applyInArrow(
-        build, "shard long, vectors binary, ids array<array<long>>, sizes array<int>, links binary"))
+    dealt = distinct.select(F.pmod(F.xxhash64(vector_col), F.lit(shards)).cast("int").alias("shard"), F.col(vector_col).alias("vector"), "ids")
+    return materialize(dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(
+        build, "shard int, vectors binary, ids array<array<long>>, sizes array<int>, links binary"))
 
 
 def usable(vector: Column) -> Column:
@@ -186,15 +196,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     """
     fit = F.col(id_col).isNotNull() & usable(F.col(vector_col))
     index = build_index(vectors.where(fit).select(id_col, vector_col), k, id_col, vector_col)
-    width = max(SEARCH_WIDTH, 2 * k)
-    # Queries travel in blocks, one copy for each shard.
     asked = queries.where(fit).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).distinct()
-    blocks = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(max(1, -(-asked.count() // 1000)))).alias("block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("queries"))
-    last = index.agg(F.max("shard")).first()[0] or 0
-    dealt = blocks.select(F.explode(F.sequence(F.lit(0), F.lit(last))).alias("shard"), "queries")
+    found = search_shards(index, query_blocks(asked), k, id_col)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
+
+
+def query_blocks(asked: DataFrame) -> DataFrame:
+    """Rows of ``id`` and ``vector`` in blocks of about ``BLOCK_QUERIES``, one to a partition."""
+    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
+    dealt = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).repartitionById(blocks, "block")
+    return materialize(dealt.groupBy("block").agg(F.collect_list(F.struct("id", "vector")).alias("queries")))
+
+
+def search_shards(index: DataFrame, blocks: DataFrame, k: int, id_col: str = "vec_id") -> DataFrame:
+    """The ``k`` best results of each query in each of at most ``SHARD_GROUPS`` groups of shards:
+    ``query_id``, the id and ``score``."""
 
     def search(batches):
+        best: dict[int, list[tuple[float, int]]] = {}
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 data = np.frombuffer(row["vectors"], np.float32).reshape(len(row["ids"]), -1)
@@ -203,19 +223,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
                     layers.append(links[: shape.prod()].reshape(shape))
                     links = links[shape.prod() :]
                 wanted = np.array([q["vector"] for q in row["queries"]], dtype=np.float64)
+                # A walk of one width finds less in a larger graph.
+                width = max(int(SEARCH_WIDTH * max(1, len(data) / 8192) ** 0.3), 2 * k)
                 found = Graph(Graph.lift(data), layers).search(wanted, width)
-                out = []
                 for q, query, nodes in zip(row["queries"], wanted, found, strict=True):
                     nodes = nodes[nodes >= 0]
                     scores = data[nodes].astype(np.float64) @ query
-                    best = sorted((-s, i) for s, n in zip(scores.tolist(), nodes.tolist(), strict=True)
-                                  for i in row["ids"][n] if i != q["id"])[:k]
-                    out += [(q["id"], i, -s) for s, i in best]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[c] for r in out], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
-                    ["query_id", id_col, "score"])
-
-    found = index.join(dealt, "shard").select("vectors", "ids", "sizes", "links", "queries").mapInArrow(
+                    near = [(-s, i) for s, n in zip(scores.tolist(), nodes.tolist(), strict=True) for i in row["ids"][n] if i != q["id"]]
+                    best[q["id"]] = sorted(best.get(q["id"], []) + near)[:k]
+        out = [(q, i, -s) for q, near in best.items() for s, i in near]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[c] for r in out], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
+            ["query_id", id_col, "score"])
+
+    pairs = index.coalesce(SHARD_GROUPS).crossJoin(blocks.hint("shuffle_replicate_nl"))
+    return pairs.select("vectors", "ids", "sizes", "links", "queries").mapInArrow(
         search, f"query_id long, `{id_col}` long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
