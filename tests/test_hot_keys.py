@@ -70,6 +70,19 @@ def test_trailing_range(table, con):
     assert compare_with_sql(f, con, plans.OVER_BOUNDED_RANGE_EVENT_SQL) is None
 
 
+@pytest.mark.parametrize("hot_rows", [HOT, 1 << 24])
+def test_trailing_range_reads_each_row_a_fixed_number_of_times(spark, hot_rows):
+    """60,000 rows within one range: a frame walked anew for every row would take 1.8 billion steps."""
+    rows = spark.range(60_000).selectExpr("'s' AS id", "id AS seq", "id DIV 1000 AS t", "double(id % 7) AS temperature")
+    ko = KeyedOrder(["id"], ["t", "seq"], F.lit(0), hot_rows)
+    f = frames.trailing_range_frame(rows, ko, "t", 60, 120)
+    assert "specifiedwindowframe(RangeFrame, -60" not in f._jdf.queryExecution().toString()
+    last = f.where("rn = 60000").first()
+    assert (last.seq, last["cnt"], last.sum_temp, last.min_temp) == (59_999, 60_000, sum(i % 7 for i in range(60_000)), 0.0)
+    first = f.where("seq = 1500").first()
+    assert (first.rn, first["cnt"]) == (1501, 2000)
+
+
 def test_sessions(table, con):
     s = sessions.event_sessions(table, 600, chunk_seconds=1800, hot_rows=HOT)
     assert compare_with_sql(s, con, plans.SESSION_EVENT_TIME_SQL) is None

@@ -21,6 +21,7 @@ from thermoflow.operators.keyed_order import (
     KeyedOrder,
     Running,
     assign_chunks,
+    combine,
     keyed_scan,
     time_chunk,
     value_chunk,
@@ -90,6 +91,10 @@ def trailing_range_frame(
     Hot keys are chunked by ``time_col`` ranges of ``chunk_units`` (at least
     ``range_units``); rows within ``range_units`` of the next chunk are also sent there as
     read-only halo rows, so each chunk sees its whole trailing range.
+
+    Time is cut into blocks as long as the range. A frame is then the end of one block and
+    the beginning of the next, both running aggregates, so the work per row does not depend
+    on how many rows a frame holds. ``time_col`` must be integral.
     """
     if chunk_units < range_units:
         raise ValueError("chunk_units must be at least range_units")
@@ -111,17 +116,27 @@ def trailing_range_frame(
     j = d.join(offsets, [*keys, "__target"], "left")
 
     part = Window.partitionBy(*keys, "__target")
-    ordered = part.orderBy(*ko.order)
-    rng = part.orderBy(time_col).rangeBetween(-range_units, 0)
-    t = F.col(temperature)
-    j = j.select(
+    upto = part.orderBy(*ko.order).rowsBetween(Window.unboundedPreceding, 0)
+    j = j.withColumn("rn", F.coalesce(F.col("__off"), F.lit(0)) + F.sum(F.col("__own").cast("long")).over(upto))
+
+    # Each row counts in its own block and, until it leaves the range, in the next one.
+    length = F.lit(max(range_units, 1))
+    start = F.col(time_col) - F.pmod(F.col(time_col), length)
+    j = j.withColumn("__early", F.explode(F.array(F.lit(False), F.lit(True)))).select(
         "*",
-        (F.row_number().over(ordered) - F.sum((~F.col("__own")).cast("long")).over(part)).alias("__rl"),
-        F.count(F.lit(1)).over(rng).alias("cnt"),
-        F.sum(t).over(rng).alias("sum_temp"),
-        F.min(t).over(rng).alias("min_temp"),
+        F.when(F.col("__early"), start + length).otherwise(start).alias("__block"),
+        F.when(F.col("__early"), F.col(time_col) + F.lit(range_units)).otherwise(F.col(time_col)).alias("__until"),
     )
-    j = j.where("__own").withColumn("rn", F.coalesce(F.col("__off"), F.lit(0)) + F.col("__rl"))
+    block = Window.partitionBy(*keys, "__target", "__block")
+    since = block.orderBy(F.desc("__until")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    till = block.orderBy("__until").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    stats = {"cnt": ("count", F.count, F.lit(1)), "sum_temp": ("sum", F.sum, F.col(temperature)), "min_temp": ("min", F.min, F.col(temperature))}
+    j = j.select(
+        "*",
+        *[agg(F.when(F.col("__early"), v)).over(since).alias(f"__e_{n}") for n, (_, agg, v) in stats.items()],
+        *[agg(F.when(~F.col("__early"), v)).over(till).alias(f"__l_{n}") for n, (_, agg, v) in stats.items()],
+    ).where(F.col("__own") & ~F.col("__early"))
+    j = j.select("*", *[combine(kind, F.col(f"__e_{n}"), F.col(f"__l_{n}")).alias(n) for n, (kind, _, _) in stats.items()])
     return j.drop(*[c for c in j.columns if c.startswith("__")])
 
 
